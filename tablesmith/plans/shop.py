@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.functions.expressions import amount, exact_sum, in_month, in_range, year_month
+from tablesmith.operators.summary import first_delivery
 from tablesmith.sources.tables import distinct_rows, read_table
 
 LINE_COLUMNS = ["line_id", "order_id", "product_id", "quantity", "unit_price"]
@@ -267,8 +268,8 @@ def product_name_contains(products: DataFrame, word: str, prefix: str) -> DataFr
 
 def price_snapshot(changes: DataFrame, products: DataFrame) -> DataFrame:
     """Price inserted lines from the catalogue: copy the current product price onto each."""
-    inserts = changes.where(F.col("op") == "insert").select("change_id", "line_id", "product_id", "quantity")
-    inserts = inserts.dropDuplicates(["change_id"])
+    inserts = first_delivery(changes).where(F.col("op") == "insert").select(
+        "change_id", "line_id", "product_id", "quantity")
     prices = products.where(F.col("unit_price").isNotNull()).select(
         "product_id", F.col("unit_price").alias("catalogue_price")
     )
@@ -465,8 +466,10 @@ FROM shop_products WHERE contains(product_name, 'kettle') OR starts_with(product
 """
 
 PRICE_SNAPSHOT_SQL = """
-WITH i AS (SELECT DISTINCT ON (change_id) change_id, line_id, product_id, quantity
-           FROM line_changes WHERE op = 'insert')
+WITH ch AS (SELECT * FROM line_changes QUALIFY ROW_NUMBER() OVER (PARTITION BY change_id ORDER BY
+  batch_id NULLS FIRST, changed_at NULLS FIRST, op NULLS FIRST, line_id NULLS FIRST, order_id NULLS FIRST,
+  line_no NULLS FIRST, product_id NULLS FIRST, quantity NULLS FIRST, unit_price NULLS FIRST) = 1),
+i AS (SELECT change_id, line_id, product_id, quantity FROM ch WHERE op = 'insert')
 SELECT i.change_id, i.line_id, i.product_id, i.quantity, p.unit_price AS catalogue_price,
        CAST(i.quantity * p.unit_price AS DECIMAL(21,0)) AS amount
 FROM i JOIN shop_products p ON p.product_id = i.product_id WHERE p.unit_price IS NOT NULL
