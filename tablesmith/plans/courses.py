@@ -21,7 +21,11 @@ from tablesmith.sources.store import publish
 from tablesmith.sources.tables import SPECS, read_table
 
 ENROLLMENT_COLUMNS = SPECS["enrollments"].column_names
-VALID_RATING = F.col("rating").between(1, 5)
+
+
+def valid_rating():
+    """The review rule: a rating between 1 and 5."""
+    return F.col("rating").between(1, 5)
 
 
 def unique_enrollments(enrollments: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def enrollment_counts(enrollments: DataFrame) -> DataFrame:
 
 
 def rating_stats(reviews: DataFrame) -> DataFrame:
-    valid = reviews.dropDuplicates().where(VALID_RATING)
+    valid = reviews.dropDuplicates().where(valid_rating())
     return valid.groupBy("course_id").agg(F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("avg_rating"))
 
 
@@ -199,7 +203,7 @@ def check_unique_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_predicate_job(spark: SparkSession, folder: str) -> DataFrame:
-    return predicate_violations(read_table(spark, folder, "course_reviews"), VALID_RATING, ["review_id", "rating"])
+    return predicate_violations(read_table(spark, folder, "course_reviews"), valid_rating(), ["review_id", "rating"])
 
 
 def check_code_reference_job(spark: SparkSession, folder: str) -> DataFrame:
