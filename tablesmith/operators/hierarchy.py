@@ -241,7 +241,7 @@ def closure_splice(clo: DataFrame, node) -> DataFrame:
 def closure_remove_subtree(clo: DataFrame, removed: DataFrame) -> DataFrame:
     """Closure rows left after deleting the nodes in ``removed(id)`` and their pairs."""
     gone = removed.select(F.col("id").alias("descendant"))
-    return clo.join(gone, "descendant", "left_anti")
+    return clo.join(gone, "descendant", "left_anti").select(*clo.columns)
 
 
 def closure_move(clo: DataFrame, node, new_parent) -> tuple[DataFrame, bool]:
