@@ -2,6 +2,7 @@
 orphans, uneven lists, cycles, a forest, a chain deeper than 100 and 29 February."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -163,18 +164,19 @@ def test_merge_masters_precedence_and_conflict(spark):
 
 
 def test_latest_change_wins_whatever_the_order(spark):
-    lines = spark.createDataFrame([(1, 10, 1, 5, 1, 100), (2, 10, 2, 6, 1, 200)],
+    D = Decimal
+    lines = spark.createDataFrame([(1, 10, 1, 5, 1, D(100)), (2, 10, 2, 6, 1, D(200))],
                                   "line_id long, order_id long, line_no int, product_id long, quantity int, "
                                   "unit_price decimal(10,0)")
     schema = ("change_id long, batch_id int, changed_at timestamp_ntz, op string, line_id long, order_id long, "
               "line_no int, product_id long, quantity int, unit_price decimal(10,0)")
     t = dt.datetime
     changes = spark.createDataFrame([
-        (1, 1, t(2026, 1, 5), "update", 1, 10, 1, 5, 3, 100),
+        (1, 1, t(2026, 1, 5), "update", 1, 10, 1, 5, 3, D(100)),
         (2, 2, t(2026, 1, 1), "delete", 1, 10, None, None, None, None),   # late and older: loses
         (3, 1, t(2026, 1, 2), "delete", 2, 10, None, None, None, None),
         (3, 2, t(2026, 1, 2), "delete", 2, 10, None, None, None, None),   # delivered again
-        (4, 1, t(2026, 1, 3), "insert", 3, 11, 1, 7, 2, 50),
+        (4, 1, t(2026, 1, 3), "insert", 3, 11, 1, 7, 2, D(50)),
     ], schema)
     got = {tuple(r)[:5] for r in apply_changes(lines, latest_changes(changes)).collect()}
     assert got == {(1, 10, 1, 5, 3), (3, 11, 1, 7, 2)}
