@@ -29,15 +29,27 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _consolidated(levels: list[DataFrame]) -> DataFrame:
+    """The union of the rounds as one checkpoint with one partition per core.
+
+    Each round is a small checkpoint of its own; later joins would otherwise scan
+    every round's partitions separately.
+    """
+    out = levels[0]
+    for lvl in levels[1:]:
+        out = out.unionByName(lvl)
+    return _checkpointed(out.coalesce(max(1, out.sparkSession.sparkContext.defaultParallelism)))
+
+
 def reach_down(adj: DataFrame, starts: DataFrame, include_self: bool = True) -> DataFrame:
     """``(start, node, depth)`` for every node reachable from a start by child links.
 
     ``starts`` has one column ``id``. Each node appears once per start, at its distance
     below it; a start reached again through a cycle is not repeated.
     """
-    children = adj.where(F.col("parent_id").isNotNull()).select(
+    children = _checkpointed(adj.where(F.col("parent_id").isNotNull()).select(
         F.col("parent_id").alias("_p"), F.col("id").alias("_c")
-    )
+    ))
     frontier = _checkpointed(
         starts.select(F.col("id").alias("start")).distinct()
         .select("start", F.col("start").alias("node"), F.lit(0).alias("depth"))
@@ -56,10 +68,7 @@ def reach_down(adj: DataFrame, starts: DataFrame, include_self: bool = True) ->
         levels.append(frontier)
     if not levels:
         return frontier
-    out = levels[0]
-    for lvl in levels[1:]:
-        out = out.unionByName(lvl)
-    return out
+    return _consolidated(levels)
 
 
 def chain_ends(adj: DataFrame) -> DataFrame:
@@ -104,10 +113,11 @@ def closure(adj: DataFrame) -> tuple[DataFrame, DataFrame]:
     the closure rows of the nodes k links below a chain end; the rows of a new level are the parent's rows one link longer, plus the node's self pair. The
     work is the size of the closure, and no start set needs to be computed first.
     """
+    adj = _checkpointed(adj)
     ends = chain_ends(adj)
-    children = adj.where(F.col("parent_id").isNotNull()).select(
+    children = _checkpointed(adj.where(F.col("parent_id").isNotNull()).select(
         F.col("parent_id").alias("_p"), F.col("id").alias("_c")
-    )
+    ))
     level = _checkpointed(ends.select(F.col("id").alias("ancestor"), F.col("id").alias("descendant"),
                                       F.lit(0).alias("depth")))
     levels = [level]
@@ -124,10 +134,7 @@ def closure(adj: DataFrame) -> tuple[DataFrame, DataFrame]:
             break
         levels.append(level)
         nodes = level.where(F.col("depth") == 0).select(F.col("descendant").alias("id"))
-    clo = levels[0]
-    for lvl in levels[1:]:
-        clo = clo.unionByName(lvl)
-    clo = clo.select("ancestor", "descendant", F.col("depth").cast("int"))
+    clo = _consolidated([lvl.select("ancestor", "descendant", F.col("depth").cast("int")) for lvl in levels])
     terminating = clo.select(F.col("descendant").alias("id")).distinct()
     excluded = adj.select("id").join(terminating, "id", "left_anti")
     return clo, excluded
