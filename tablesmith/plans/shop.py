@@ -34,6 +34,19 @@ def unique_orders(orders: DataFrame, columns: list[str]) -> DataFrame:
     return distinct_rows(orders.select(*cols), "order_id")
 
 
+def lines_of_orders(lines: DataFrame, orders: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Lines of a selective set of (de-duplicated) orders, exact copies of a line once.
+
+    Copies of a line carry the same order_id, so de-duplicating after the join equals
+    de-duplicating before it; a selective orders side (one member, one quarter, one
+    prefecture) thus cuts the lines before any shuffle. The joined rows are then
+    partitioned on order_id once, which serves the de-duplication and any grouping by
+    order that follows. For all orders, :func:`unique_lines` before the join is used.
+    """
+    joined = lines.select(*(columns or LINE_COLUMNS)).join(orders, "order_id")
+    return distinct_rows(joined, "order_id")
+
+
 def sales_lines(
     lines: DataFrame,
     orders: DataFrame,
@@ -47,13 +60,16 @@ def sales_lines(
     three parents drop out (inner joins). ``order_filter`` is applied to the order
     rows before the join, so it is pushed into the orders scan.
     """
-    o = orders if order_filter is None else orders.where(order_filter)
-    o = unique_orders(o, ["order_date"])
-    line_rows = unique_lines(lines)
+    if order_filter is None:
+        o = unique_orders(orders, ["order_date"])
+        line_rows = unique_lines(lines).join(o, "order_id")
+    else:
+        o = unique_orders(orders.where(order_filter), ["order_date"])
+        line_rows = lines_of_orders(lines, o)
     prod = products.select("product_id", "category_id").where(F.col("category_id").isNotNull())
     cat = categories.select("category_id", "category_name")
     return (
-        line_rows.join(o, "order_id")
+        line_rows
         .join(prod, "product_id")
         .join(cat, "category_id")
         .select("order_id", "order_date", "category_name", amount().alias("amount"))
@@ -108,8 +124,7 @@ def member_order_history(
     )
     prod = products.select("product_id", "product_name")
     return (
-        unique_lines(lines)
-        .join(o, "order_id")
+        lines_of_orders(lines, o)
         .join(prod, "product_id")
         .select(
             "order_id", "order_date", "product_name", "quantity", "unit_price",
@@ -140,8 +155,7 @@ def regional_member_sales(
     )
     member_orders = unique_orders(orders, ["member_id"]).join(region.select("member_id"), "member_id", "left_semi")
     per_order = (
-        unique_lines(lines, ["line_id", "order_id", "quantity", "unit_price"])
-        .join(member_orders, "order_id")
+        lines_of_orders(lines, member_orders, ["line_id", "order_id", "quantity", "unit_price"])
         .groupBy("order_id", "member_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum(amount()).alias("amount"))
     )
