@@ -53,9 +53,15 @@ def merge_latest(previous: DataFrame | None, fresh: DataFrame) -> DataFrame:
     return _winners(previous.select(*cols).unionByName(fresh.select(*cols)))
 
 
-def apply_changes(lines: DataFrame, winners: DataFrame) -> DataFrame:
-    """Lines after the winning changes: deletes remove, inserts and updates upsert."""
-    kept = lines.select(*LINE_COLUMNS).dropDuplicates().join(winners.select("line_id"), "line_id", "left_anti")
+def apply_changes(lines: DataFrame, winners: DataFrame, distinct: bool = False) -> DataFrame:
+    """Lines after the winning changes: deletes remove, inserts and updates upsert.
+
+    ``distinct`` says the lines hold no exact copies already, which saves a shuffle.
+    """
+    base = lines.select(*LINE_COLUMNS)
+    if not distinct:
+        base = base.dropDuplicates()
+    kept = base.join(winners.select("line_id"), "line_id", "left_anti")
     upserts = winners.where(F.col("op") != "delete").select(*LINE_COLUMNS)
     return kept.unionByName(upserts)
 
@@ -71,7 +77,7 @@ def line_groups(lines: DataFrame, orders: DataFrame, products: DataFrame, catego
 
 def refresh(
     summary: DataFrame,
-    before: DataFrame,
+    old: DataFrame,
     after: DataFrame,
     touched_lines: DataFrame,
     orders: DataFrame,
@@ -81,16 +87,17 @@ def refresh(
 ) -> DataFrame:
     """The summary after a change: touched groups recomputed, the rest kept.
 
-    ``touched_lines`` holds the changed line ids; their old rows (in ``before``) and new
-    rows (in ``after``) name the touched groups. ``compute(lines, orders, products,
-    categories)`` builds summary rows; it runs on the orders of touched months and the
-    categories of touched names only, and its rows outside the touched groups are
-    dropped. A touched group without lines disappears.
+    ``touched_lines`` holds the changed line ids; their rows before the change
+    (``old``, only the touched lines are needed) and after it (in ``after``) name the
+    touched groups. ``compute(lines, orders, products, categories)`` builds summary
+    rows; it runs on the orders of touched months and the categories of touched names
+    only, and its rows outside the touched groups are dropped. A touched group without
+    lines disappears.
     """
     ids = touched_lines.select("line_id").distinct()
-    old = before.join(ids, "line_id", "left_semi")
     new = after.join(ids, "line_id", "left_semi")
-    groups = line_groups(old.unionByName(new), orders, products, categories)
+    groups = line_groups(old.select(*LINE_COLUMNS).unionByName(new.select(*LINE_COLUMNS)), orders, products,
+                         categories)
     months = groups.select("year_month").distinct()
     names = groups.select("category_name").distinct()
     o = orders.join(months, year_month("order_date") == months["year_month"], "left_semi")

@@ -76,6 +76,26 @@ def sales_lines(
     )
 
 
+def order_partials(lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """``(year_month, category_name, order_id, amount)``: each order's sales per group.
+
+    Grouping by order right after the order join needs no further shuffle (the rows are
+    already partitioned by order); a summary of these rows counts distinct orders by
+    counting rows, and a change to some orders only replaces their own rows.
+    """
+    return (
+        sales_lines(lines, orders, products, categories)
+        .groupBy(year_month("order_date").alias("year_month"), "category_name", "order_id")
+        .agg(F.sum("amount").alias("amount"))
+    )
+
+
+def summary_from_partials(partials: DataFrame) -> DataFrame:
+    """Sales and distinct order count per (year_month, category_name) from order partials."""
+    return partials.groupBy("year_month", "category_name").agg(
+        exact_sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("order_count"))
+
+
 def monthly_category_sales(
     lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame, *, sort: bool = True
 ) -> DataFrame:
@@ -85,14 +105,7 @@ def monthly_category_sales(
     join, where the data is already partitioned by order; the final grouping then
     shuffles only those partial rows, and the distinct order count becomes a count.
     """
-    per_order = (
-        sales_lines(lines, orders, products, categories)
-        .groupBy("order_id", year_month("order_date").alias("year_month"), "category_name")
-        .agg(F.sum("amount").alias("amount"))
-    )
-    out = per_order.groupBy("year_month", "category_name").agg(
-        exact_sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("order_count")
-    )
+    out = summary_from_partials(order_partials(lines, orders, products, categories))
     if sort:
         out = out.orderBy("year_month", F.desc("total_sales"), "category_name")
     return out

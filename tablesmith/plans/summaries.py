@@ -54,10 +54,10 @@ def monthly_summary_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     before_path = build_summary(spark, folder, f"{out}/summary")
     lines, changes, orders, products, categories = [read_table(spark, folder, n) for n in (
         "shop_order_lines", "line_changes", "shop_orders", "shop_products", "shop_categories")]
-    winners = latest_changes(changes)
-    before = lines.dropDuplicates()
-    after = spark.read.parquet(store.publish(apply_changes(lines, winners), f"{out}/lines"))
-    refreshed = refresh(spark.read.parquet(before_path), before, after, winners, orders, products, categories,
+    winners = spark.read.parquet(store.publish(latest_changes(changes), f"{out}/winning_changes"))
+    old = lines.join(winners.select("line_id"), "line_id", "left_semi").dropDuplicates()
+    after = apply_changes(lines, winners)
+    refreshed = refresh(spark.read.parquet(before_path), old, after, winners, orders, products, categories,
                         _unsorted_sales)
     return spark.read.parquet(store.publish(refreshed, f"{out}/summary"))
 

@@ -1,18 +1,27 @@
 """Keep the monthly category summary current as line changes arrive as a stream.
 
-Exact distinct counts cannot be kept by a streaming aggregation, so every micro-batch
-runs the batch refresh: it folds the batch into the table of winning changes (latest
-``changed_at`` then ``change_id`` per line, which does not depend on arrival order),
-and recomputes only the summary groups its lines touch, before and after the change.
-
-The ids of changes already seen are kept one version per batch, so a change
-delivered again in a later batch is recognised and ignored.
-
-The tables are versioned by batch id: batch ``e`` reads winners version ``e`` and
-summary version ``e + 1`` and writes versions ``e + 1`` and ``e + 2``. A batch that
-Spark replays after a failure finds its summary version committed and does nothing,
-or rewrites the same versions from the same inputs; Spark's checkpoint records which
-files each batch read, so a restart resumes with the next batch.
+Exact distinct counts cannot be kept by a streaming aggregation, so the stream keeps
+its own state as tables and updates them in ``foreachBatch``:
+
+- ``base_lines``: the lines before any change, exact copies once (written at start);
+- ``seen_changes``: the changes taken so far, one version per batch, so a change
+  delivered again in a later batch is recognised and ignored;
+- ``winners``: the winning change per line (latest ``changed_at``, then ``change_id``,
+  which does not depend on arrival order);
+- ``partials``: each order's sales per (year_month, category_name) group;
+- ``summary``: the report.
+
+A batch finds the orders its changes touch (through the old and the new value of each
+changed line), recomputes the partial rows of those orders only from their current
+lines, swaps them into the partial table, and re-aggregates only the summary groups
+those orders fall in, before or after. A late change that wins updates its month; one
+that loses changes nothing. Each partial row holds one order, so counting rows counts
+distinct orders exactly.
+
+Tables are versioned by batch id: batch ``e`` reads the versions of batch ``e - 1`` and
+writes its own, so a batch that Spark replays after a failure rewrites the same versions
+from the same inputs, or finds its summary committed and does nothing. Spark's
+checkpoint records which files each batch read, so a restart resumes with the next one.
 """
 
 from __future__ import annotations
@@ -20,8 +29,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablesmith.operators.summary import apply_changes, first_delivery, merge_latest, refresh
+from tablesmith.operators.summary import LINE_COLUMNS, apply_changes, first_delivery, merge_latest
 from tablesmith.sources import store
 from tablesmith.sources.tables import SPECS
 
@@ -38,34 +48,60 @@ def _all_at_most(spark: SparkSession, table: str, version: int) -> DataFrame | N
 
 def summary_batch_handler(
     state: str,
-    lines: DataFrame,
     orders: DataFrame,
     products: DataFrame,
     categories: DataFrame,
-    compute: Callable[..., DataFrame],
+    partials_of: Callable[..., DataFrame],
+    summarize: Callable[[DataFrame], DataFrame],
 ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function that refreshes the summary under ``state``."""
-    summary_table, winners_table = f"{state}/summary", f"{state}/winners"
-    seen_table = f"{state}/seen_changes"
+    """The ``foreachBatch`` function that updates the state under ``state``.
+
+    ``partials_of(lines, orders, products, categories)`` gives the partial rows
+    ``(year_month, category_name, order_id, amount)``; ``summarize(partials)`` the
+    summary rows.
+    """
+    tables = {n: f"{state}/{n}" for n in ("base_lines", "seen_changes", "winners", "partials", "summary")}
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        if epoch + 2 in store.committed_versions(spark, summary_table):
+        if epoch + 2 in store.committed_versions(spark, tables["summary"]):
             return
-        previous = _latest_at_most(spark, winners_table, epoch)
-        summary = _latest_at_most(spark, summary_table, epoch + 1)
-        # changes delivered in earlier batches count once, as first delivered
+        base = store.read_current(spark, tables["base_lines"])
+        previous = _latest_at_most(spark, tables["winners"], epoch)
+        partials = _latest_at_most(spark, tables["partials"], epoch + 1)
+        summary = _latest_at_most(spark, tables["summary"], epoch + 1)
+
         fresh = first_delivery(batch)
-        seen = _all_at_most(spark, seen_table, epoch)
+        seen = _all_at_most(spark, tables["seen_changes"], epoch)
         if seen is not None:
-            fresh = fresh.join(seen, "change_id", "left_anti")
-        fresh = spark.read.parquet(store.publish(fresh, seen_table, version=epoch + 1))
+            fresh = fresh.join(seen.select("change_id"), "change_id", "left_anti")
+        fresh = spark.read.parquet(store.publish(fresh, tables["seen_changes"], version=epoch + 1))
         winners = spark.read.parquet(
-            store.publish(merge_latest(previous, fresh), winners_table, version=epoch + 1))
-        before = apply_changes(lines, previous) if previous is not None else lines.dropDuplicates()
-        after = apply_changes(lines, winners)
-        refreshed = refresh(summary, before, after, batch.select("line_id"), orders, products, categories, compute)
-        store.publish(refreshed, summary_table, version=epoch + 2)
+            store.publish(merge_latest(previous, fresh), tables["winners"], version=epoch + 1))
+
+        # orders touched by the old or the new value of a changed line
+        ids = fresh.select("line_id").distinct()
+        old_orders = base.join(ids, "line_id", "left_semi").select("order_id")
+        if previous is not None:
+            old_orders = old_orders.unionByName(
+                previous.join(ids, "line_id", "left_semi").where(F.col("op") != "delete").select("order_id"))
+        touched = old_orders.unionByName(fresh.select("order_id")).distinct()
+
+        # the touched orders' current lines and their new partial rows
+        current = apply_changes(base.join(touched, "order_id", "left_semi"), winners, distinct=True)
+        current = current.join(touched, "order_id", "left_semi").select(*LINE_COLUMNS)
+        renewed = partials_of(current, orders.join(touched, "order_id", "left_semi"), products, categories)
+        old_rows = partials.join(touched, "order_id", "left_semi")
+        new_partials = spark.read.parquet(store.publish(
+            partials.join(touched, "order_id", "left_anti").select(*partials.columns)
+            .unionByName(renewed.select(*partials.columns)),
+            tables["partials"], version=epoch + 2))
+
+        groups = (old_rows.select("year_month", "category_name")
+                  .unionByName(renewed.select("year_month", "category_name")).distinct())
+        regrouped = summarize(new_partials.join(groups, ["year_month", "category_name"], "left_semi"))
+        kept = summary.join(groups, ["year_month", "category_name"], "left_anti").select(*summary.columns)
+        store.publish(kept.unionByName(regrouped.select(*summary.columns)), tables["summary"], version=epoch + 2)
 
     return handle
 
@@ -79,21 +115,27 @@ def maintain_summary(
     orders: DataFrame,
     products: DataFrame,
     categories: DataFrame,
-    compute: Callable[..., DataFrame],
+    partials_of: Callable[..., DataFrame],
+    summarize: Callable[[DataFrame], DataFrame],
     files_per_batch: int = 1,
     available_now: bool = True,
 ):
     """Start the stream of change files in ``feed_dir``; returns the running query.
 
-    The summary starts as version 1, built from ``lines`` before any change, unless
-    a committed version already exists (a restart).
+    At the first start the base lines, the partial rows and the summary are built from
+    ``lines`` as version 1; a restart finds them committed and keeps them.
     """
-    summary_table = f"{state}/summary"
+    base_table, partials_table, summary_table = f"{state}/base_lines", f"{state}/partials", f"{state}/summary"
+    if not store.committed_versions(spark, base_table):
+        store.publish(lines.select(*LINE_COLUMNS).dropDuplicates(), base_table, version=1)
+    if not store.committed_versions(spark, partials_table):
+        base = store.read_current(spark, base_table)
+        store.publish(partials_of(base, orders, products, categories), partials_table, version=1)
     if not store.committed_versions(spark, summary_table):
-        store.publish(compute(lines, orders, products, categories), summary_table, version=1)
+        store.publish(summarize(store.read_current(spark, partials_table)), summary_table, version=1)
     stream = (spark.readStream.schema(SPECS["line_changes"].schema)
               .option("maxFilesPerTrigger", files_per_batch).parquet(feed_dir))
-    handler = summary_batch_handler(state, lines, orders, products, categories, compute)
+    handler = summary_batch_handler(state, orders, products, categories, partials_of, summarize)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
