@@ -1,8 +1,8 @@
 """Online shop reports: sales by month and category, member histories, searches.
 
-Every report de-duplicates exact copies of its inputs, joins lines to their orders on
-``order_id`` (one shuffle of each side, shared by the de-duplication and the join),
-and lets Spark broadcast the product and category dimensions when their measured
+Every report de-duplicates exact copies of its inputs (collapsing copies inside each
+task before any shuffle, so a heavily copied row never lands whole in one task), joins
+lines to their orders on ``order_id``, and lets Spark broadcast the product and category dimensions when their measured
 size is under ``spark.sql.autoBroadcastJoinThreshold`` (a sort-merge join otherwise).
 Filters stay on raw columns so that they reach the Parquet scan.
 """
@@ -20,18 +20,18 @@ LINE_COLUMNS = ["line_id", "order_id", "product_id", "quantity", "unit_price"]
 
 
 def unique_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Order lines, exact copies once, hash-partitioned on ``order_id``.
+    """Order lines, exact copies once.
 
     Rows sharing a ``line_id`` are copies, so de-duplicating the key plus the needed
     columns equals de-duplicating whole rows while reading fewer columns.
     """
-    return distinct_rows(lines.select(*(columns or LINE_COLUMNS)), "order_id")
+    return distinct_rows(lines.select(*(columns or LINE_COLUMNS)))
 
 
 def unique_orders(orders: DataFrame, columns: list[str]) -> DataFrame:
-    """Orders, exact copies once, hash-partitioned on ``order_id``."""
+    """Orders, exact copies once."""
     cols = ["order_id"] + [c for c in columns if c != "order_id"]
-    return distinct_rows(orders.select(*cols), "order_id")
+    return distinct_rows(orders.select(*cols))
 
 
 def lines_of_orders(lines: DataFrame, orders: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -39,12 +39,11 @@ def lines_of_orders(lines: DataFrame, orders: DataFrame, columns: list[str] | No
 
     Copies of a line carry the same order_id, so de-duplicating after the join equals
     de-duplicating before it; a selective orders side (one member, one quarter, one
-    prefecture) thus cuts the lines before any shuffle. The joined rows are then
-    partitioned on order_id once, which serves the de-duplication and any grouping by
-    order that follows. For all orders, :func:`unique_lines` before the join is used.
+    prefecture) thus cuts the lines before any shuffle. For all orders,
+    :func:`unique_lines` before the join is used.
     """
     joined = lines.select(*(columns or LINE_COLUMNS)).join(orders, "order_id")
-    return distinct_rows(joined, "order_id")
+    return distinct_rows(joined)
 
 
 def sales_lines(

@@ -157,13 +157,10 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, n) for n in names]
 
 
-def distinct_rows(df: DataFrame, *cluster_by: str) -> DataFrame:
+def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact copies once.
 
-    With ``cluster_by`` the rows are first hash-partitioned on those columns, so the
-    de-duplication and a following join or aggregation on the same columns share one
-    shuffle instead of two.
+    Copies are first collapsed inside each task (partial aggregation) and only then
+    shuffled, so even a row copied into a third of the table moves once per task.
     """
-    if cluster_by:
-        df = df.repartition(*cluster_by)
     return df.dropDuplicates()
