@@ -2,7 +2,7 @@
 
 Distinct counts do not add up across groups, so a summary is never patched by deltas:
 the groups touched by a change (through the old or the new value of a changed line)
-are recomputed from the detail rows, and every other group keeps its stored row.
+are recomputed, and every other group keeps its stored row.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.functions.expressions import year_month
 
 LINE_COLUMNS = ["line_id", "order_id", "line_no", "product_id", "quantity", "unit_price"]
 CHANGE_VALUES = ["op", "order_id", "line_no", "product_id", "quantity", "unit_price"]
@@ -66,42 +65,56 @@ def apply_changes(lines: DataFrame, winners: DataFrame, distinct: bool = False)
     return kept.unionByName(upserts)
 
 
-def line_groups(lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """The (year_month, category_name) groups that some of ``lines`` fall in."""
-    o = orders.select("order_id", year_month("order_date").alias("year_month")).dropDuplicates()
-    p = products.select("product_id", "category_id")
-    c = categories.select("category_id", "category_name")
-    return (lines.select("order_id", "product_id").join(o, "order_id").join(p, "product_id").join(c, "category_id")
-            .select("year_month", "category_name").dropDuplicates())
+# ------------------------------------------------- upkeep through per-order partial rows
+#
+# A summary of distinct-order counts is kept with a table of partial rows, one per
+# (year_month, category_name, order_id) with that order's sales in the group. A change
+# to some lines touches a few orders; only those orders' partial rows are recomputed,
+# and only the groups they fall in (before or after) are re-aggregated.
 
+GROUP = ["year_month", "category_name"]
 
-def refresh(
-    summary: DataFrame,
-    old: DataFrame,
-    after: DataFrame,
-    touched_lines: DataFrame,
+
+def touched_orders(base: DataFrame, previous: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """Orders holding an old or a new value of a line named by ``fresh`` changes.
+
+    Old values come from the base lines and the earlier winning changes; taking both
+    can only add orders, whose partial rows are then recomputed unchanged.
+    """
+    ids = fresh.select("line_id").distinct()
+    old = base.join(ids, "line_id", "left_semi").select("order_id")
+    if previous is not None:
+        old = old.unionByName(
+            previous.join(ids, "line_id", "left_semi").where(F.col("op") != "delete").select("order_id"))
+    return old.unionByName(fresh.select("order_id")).distinct()
+
+
+def renew_partials(
+    base: DataFrame,
+    winners: DataFrame,
+    touched: DataFrame,
+    partials: DataFrame,
     orders: DataFrame,
     products: DataFrame,
     categories: DataFrame,
-    compute,
-) -> DataFrame:
-    """The summary after a change: touched groups recomputed, the rest kept.
-
-    ``touched_lines`` holds the changed line ids; their rows before the change
-    (``old``, only the touched lines are needed) and after it (in ``after``) name the
-    touched groups. ``compute(lines, orders, products, categories)`` builds summary
-    rows; it runs on the orders of touched months and the categories of touched names
-    only, and its rows outside the touched groups are dropped. A touched group without
-    lines disappears.
-    """
-    ids = touched_lines.select("line_id").distinct()
-    new = after.join(ids, "line_id", "left_semi")
-    groups = line_groups(old.select(*LINE_COLUMNS).unionByName(new.select(*LINE_COLUMNS)), orders, products,
-                         categories)
-    months = groups.select("year_month").distinct()
-    names = groups.select("category_name").distinct()
-    o = orders.join(months, year_month("order_date") == months["year_month"], "left_semi")
-    c = categories.join(names, "category_name", "left_semi")
-    recomputed = compute(after, o, products, c).join(groups, ["year_month", "category_name"], "left_semi")
-    kept = summary.join(groups, ["year_month", "category_name"], "left_anti")
-    return kept.unionByName(recomputed.select(*summary.columns))
+    partials_of,
+) -> tuple[DataFrame, DataFrame]:
+    """``(new_partials, groups)``: the partial table with the touched orders' rows
+    recomputed from their current lines, and the groups those orders fall in before or
+    after. ``base`` holds the lines before any change, exact copies once."""
+    current = apply_changes(base.join(touched, "order_id", "left_semi"), winners, distinct=True)
+    current = current.join(touched, "order_id", "left_semi").select(*LINE_COLUMNS)
+    renewed = partials_of(current, orders.join(touched, "order_id", "left_semi"), products, categories)
+    old_rows = partials.join(touched, "order_id", "left_semi")
+    kept = partials.join(touched, "order_id", "left_anti").select(*partials.columns)
+    new_partials = kept.unionByName(renewed.select(*partials.columns))
+    groups = old_rows.select(*GROUP).unionByName(renewed.select(*GROUP)).distinct()
+    return new_partials, groups
+
+
+def regroup(summary: DataFrame, partials: DataFrame, groups: DataFrame, summarize) -> DataFrame:
+    """The summary with ``groups`` re-aggregated from ``partials``; other rows kept.
+    A group left without partial rows disappears."""
+    fresh = summarize(partials.join(groups, GROUP, "left_semi"))
+    kept = summary.join(groups, GROUP, "left_anti").select(*summary.columns)
+    return kept.unionByName(fresh.select(*summary.columns))

@@ -6,8 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.operators.summary import apply_changes, latest_changes, refresh
-from tablesmith.plans.shop import monthly_category_sales
+from tablesmith.operators.summary import (
+    LINE_COLUMNS,
+    apply_changes,
+    first_delivery,
+    latest_changes,
+    merge_latest,
+    regroup,
+    renew_partials,
+    touched_orders,
+)
+from tablesmith.plans.shop import monthly_category_sales, order_partials, summary_from_partials
 from tablesmith.session import job_dir
 from tablesmith.sources import store
 from tablesmith.sources.tables import read_table
@@ -49,17 +58,22 @@ def line_changes_apply_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_summary_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the summary before the changes, then refresh only the touched groups."""
+    """Build the summary (with its per-order partial rows) before the changes, then
+    recompute only the orders the change feed touches and the groups they fall in."""
     out = job_dir(spark, "monthly_summary_refresh", folder)
-    before_path = build_summary(spark, folder, f"{out}/summary")
     lines, changes, orders, products, categories = [read_table(spark, folder, n) for n in (
         "shop_order_lines", "line_changes", "shop_orders", "shop_products", "shop_categories")]
-    winners = spark.read.parquet(store.publish(latest_changes(changes), f"{out}/winning_changes"))
-    old = lines.join(winners.select("line_id"), "line_id", "left_semi").dropDuplicates()
-    after = apply_changes(lines, winners)
-    refreshed = refresh(spark.read.parquet(before_path), old, after, winners, orders, products, categories,
-                        _unsorted_sales)
-    return spark.read.parquet(store.publish(refreshed, f"{out}/summary"))
+    base = spark.read.parquet(store.publish(lines.select(*LINE_COLUMNS).dropDuplicates(), f"{out}/base_lines"))
+    partials = spark.read.parquet(store.publish(order_partials(base, orders, products, categories),
+                                                f"{out}/partials"))
+    summary = spark.read.parquet(store.publish(summary_from_partials(partials), f"{out}/summary"))
+    fresh = first_delivery(changes)
+    winners = spark.read.parquet(store.publish(merge_latest(None, fresh), f"{out}/winning_changes"))
+    touched = touched_orders(base, None, fresh)
+    renewed, groups = renew_partials(base, winners, touched, partials, orders, products, categories, order_partials)
+    new_partials = spark.read.parquet(store.publish(renewed, f"{out}/partials"))
+    return spark.read.parquet(store.publish(regroup(summary, new_partials, groups, summary_from_partials),
+                                            f"{out}/summary"))
 
 
 # ------------------------------------------------------- reference SQL (DuckDB dialect)

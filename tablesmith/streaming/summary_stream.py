@@ -29,9 +29,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablesmith.operators.summary import LINE_COLUMNS, apply_changes, first_delivery, merge_latest
+from tablesmith.operators.summary import (
+    LINE_COLUMNS,
+    first_delivery,
+    merge_latest,
+    regroup,
+    renew_partials,
+    touched_orders,
+)
 from tablesmith.sources import store
 from tablesmith.sources.tables import SPECS
 
@@ -79,29 +85,10 @@ def summary_batch_handler(
         winners = spark.read.parquet(
             store.publish(merge_latest(previous, fresh), tables["winners"], version=epoch + 1))
 
-        # orders touched by the old or the new value of a changed line
-        ids = fresh.select("line_id").distinct()
-        old_orders = base.join(ids, "line_id", "left_semi").select("order_id")
-        if previous is not None:
-            old_orders = old_orders.unionByName(
-                previous.join(ids, "line_id", "left_semi").where(F.col("op") != "delete").select("order_id"))
-        touched = old_orders.unionByName(fresh.select("order_id")).distinct()
-
-        # the touched orders' current lines and their new partial rows
-        current = apply_changes(base.join(touched, "order_id", "left_semi"), winners, distinct=True)
-        current = current.join(touched, "order_id", "left_semi").select(*LINE_COLUMNS)
-        renewed = partials_of(current, orders.join(touched, "order_id", "left_semi"), products, categories)
-        old_rows = partials.join(touched, "order_id", "left_semi")
-        new_partials = spark.read.parquet(store.publish(
-            partials.join(touched, "order_id", "left_anti").select(*partials.columns)
-            .unionByName(renewed.select(*partials.columns)),
-            tables["partials"], version=epoch + 2))
-
-        groups = (old_rows.select("year_month", "category_name")
-                  .unionByName(renewed.select("year_month", "category_name")).distinct())
-        regrouped = summarize(new_partials.join(groups, ["year_month", "category_name"], "left_semi"))
-        kept = summary.join(groups, ["year_month", "category_name"], "left_anti").select(*summary.columns)
-        store.publish(kept.unionByName(regrouped.select(*summary.columns)), tables["summary"], version=epoch + 2)
+        touched = touched_orders(base, previous, fresh)
+        renewed, groups = renew_partials(base, winners, touched, partials, orders, products, categories, partials_of)
+        new_partials = spark.read.parquet(store.publish(renewed, tables["partials"], version=epoch + 2))
+        store.publish(regroup(summary, new_partials, groups, summarize), tables["summary"], version=epoch + 2)
 
     return handle
 
