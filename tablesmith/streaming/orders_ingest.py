@@ -1,32 +1,24 @@
 """Ingest the order feed as a stream into a de-duplicated orders table.
 
-Each micro-batch drops copies within itself and rows whose ``order_id`` is already in
-the table (a left anti join that reads only the table's key column), then appends. A
-replayed batch therefore appends nothing new, and Spark's checkpoint records which
-files have been read, so a restart resumes after the last committed batch. Late rows
-are ordinary rows: nothing is dropped by event time, because the table keeps every
-order once whatever its lateness.
+The stream drops copies with ``dropDuplicates(["order_id"])``, whose state store keeps
+the order ids already written, so each micro-batch costs lookups for its own rows
+rather than a scan of the table. There is no watermark: late rows (created long after
+their order date) are ordinary rows and are kept, and a copy is recognised however late
+it comes. The Parquet file sink is exactly-once: it records committed files in its
+metadata log, which readers of the table follow, and Spark's checkpoint records the
+files read and the state, so a restart resumes without losing or duplicating rows.
+
+For large id sets, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
+provider so the state lives on local disk instead of the executor heap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tablesmith.sources import store
 from tablesmith.sources.tables import SPECS
 
 
-def _append_new(target: str, key: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.dropDuplicates([key])
-        if store.exists(spark, f"{target}/_SUCCESS"):
-            rows = rows.join(spark.read.parquet(target).select(key), key, "left_anti")
-        rows.write.mode("append").parquet(target)
-
-    return handle
-
-
 def ingest_orders(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                   pattern: str | None = None, files_per_batch: int = 1, available_now: bool = True):
     """Start the stream from the order files in ``source_dir`` into ``target``.
@@ -38,7 +30,8 @@ def ingest_orders(spark: SparkSession, source_dir: str, target: str, checkpoint:
     reader = spark.readStream.schema(SPECS["shop_orders"].schema).option("maxFilesPerTrigger", files_per_batch)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    stream = reader.parquet(source_dir)
-    writer = stream.writeStream.foreachBatch(_append_new(target, "order_id")).option("checkpointLocation", checkpoint)
+    stream = reader.parquet(source_dir).dropDuplicates(["order_id"])
+    writer = (stream.writeStream.format("parquet").outputMode("append")
+              .option("path", target).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
