@@ -118,3 +118,19 @@ def regroup(summary: DataFrame, partials: DataFrame, groups: DataFrame, summariz
     fresh = summarize(partials.join(groups, GROUP, "left_semi"))
     kept = summary.join(groups, GROUP, "left_anti").select(*summary.columns)
     return kept.unionByName(fresh.select(*summary.columns))
+
+
+def drift(stored: DataFrame, current: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Rows whose stored values disagree with current ones, NULL-safely, including rows
+    present on one side only: ``keys``, then ``stored_<v>`` and ``current_<v>`` per value.
+
+    One full outer join on the keys; the sides are summaries, one row per key.
+    """
+    s = stored.select(*keys, *[F.col(v).alias(f"stored_{v}") for v in values])
+    c = current.select(*keys, *[F.col(v).alias(f"current_{v}") for v in values])
+    same = None
+    for v in values:
+        eq = F.col(f"stored_{v}").eqNullSafe(F.col(f"current_{v}"))
+        same = eq if same is None else same & eq
+    return s.join(c, keys, "full").where(~same).select(
+        *keys, *[F.col(f"{side}_{v}") for v in values for side in ("stored", "current")])

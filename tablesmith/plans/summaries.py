@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.operators.summary import (
+    GROUP,
     LINE_COLUMNS,
     apply_changes,
+    drift,
     first_delivery,
     latest_changes,
     merge_latest,
@@ -76,6 +78,22 @@ def monthly_summary_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
                                             f"{out}/summary"))
 
 
+def monthly_summary_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary groups made stale by the line change feed.
+
+    The summary is stored from the lines before the changes; each group is compared
+    with a recomputation over the lines after the changes. A group whose sales or order
+    count differ, or that exists on one side only, is reported with both values.
+    """
+    out = job_dir(spark, "monthly_summary_drift", folder)
+    lines, changes, orders, products, categories = [read_table(spark, folder, n) for n in (
+        "shop_order_lines", "line_changes", "shop_orders", "shop_products", "shop_categories")]
+    stored = spark.read.parquet(build_summary(spark, folder, f"{out}/summary"))
+    winners = spark.read.parquet(store.publish(latest_changes(changes), f"{out}/winning_changes"))
+    current = _unsorted_sales(apply_changes(lines, winners), orders, products, categories)
+    return drift(stored, current, GROUP, ["total_sales", "order_count"])
+
+
 # ------------------------------------------------------- reference SQL (DuckDB dialect)
 
 _LINES_AFTER = """
@@ -114,3 +132,24 @@ GROUP BY 1, 2
 """
 
 MONTHLY_SUMMARY_READ_SQL = MONTHLY_SUMMARY_BUILD_SQL + "ORDER BY year_month, total_sales DESC"
+
+MONTHLY_SUMMARY_DRIFT_SQL = _LINES_AFTER + """
+, o AS (SELECT DISTINCT * FROM shop_orders),
+l0 AS (SELECT DISTINCT * FROM shop_order_lines),
+before AS (
+  SELECT strftime(o.order_date, '%Y-%m') AS year_month, c.category_name,
+         CAST(SUM(l.quantity * l.unit_price) AS DECIMAL(31,0)) AS total_sales, COUNT(DISTINCT l.order_id) AS order_count
+  FROM l0 l JOIN o ON l.order_id = o.order_id JOIN shop_products p ON l.product_id = p.product_id
+  JOIN shop_categories c ON p.category_id = c.category_id GROUP BY 1, 2),
+after AS (
+  SELECT strftime(o.order_date, '%Y-%m') AS year_month, c.category_name,
+         CAST(SUM(l.quantity * l.unit_price) AS DECIMAL(31,0)) AS total_sales, COUNT(DISTINCT l.order_id) AS order_count
+  FROM merged l JOIN o ON l.order_id = o.order_id JOIN shop_products p ON l.product_id = p.product_id
+  JOIN shop_categories c ON p.category_id = c.category_id GROUP BY 1, 2)
+SELECT COALESCE(b.year_month, a.year_month) AS year_month, COALESCE(b.category_name, a.category_name) AS category_name,
+       b.total_sales AS stored_total_sales, a.total_sales AS current_total_sales,
+       b.order_count AS stored_order_count, a.order_count AS current_order_count
+FROM before b FULL OUTER JOIN after a ON a.year_month = b.year_month AND a.category_name = b.category_name
+WHERE b.total_sales IS DISTINCT FROM a.total_sales OR b.order_count IS DISTINCT FROM a.order_count
+   OR b.year_month IS NULL OR a.year_month IS NULL
+"""
