@@ -255,22 +255,26 @@ def closure_move(clo: DataFrame, node, new_parent) -> tuple[DataFrame, bool]:
     """Give ``node``'s subtree the parent ``new_parent``; returns ``(closure, accepted)``.
 
     A new parent inside the subtree would create a cycle, so that move is rejected and
-    the closure is returned unchanged.
+    the closure is returned unchanged. Rows linking an outside ancestor to a subtree
+    node go; every ancestor of the new parent (at depth i) gains each subtree node (at
+    depth j below ``node``) at depth i + j + 1, found by two equi-joins through the
+    one-row move table.
     """
-    subtree = clo.where(F.col("ancestor") == node).select(F.col("descendant").alias("_s"), F.col("depth").alias("_j"))
-    inside = not subtree.where(F.col("_s") == new_parent).isEmpty()
-    if inside:
+    spark = clo.sparkSession
+    key_type = clo.schema["ancestor"].dataType.simpleString()
+    move = spark.createDataFrame([(node, new_parent)], f"_root {key_type}, _new_parent {key_type}")
+    subtree = clo.join(move, clo["ancestor"] == move["_root"]).select(
+        F.col("descendant").alias("_s"), F.col("depth").alias("_j"), "_new_parent")
+    if not subtree.where(F.col("_s") == F.col("_new_parent")).isEmpty():
         return clo, False
     sub_ids = subtree.select(F.col("_s").alias("descendant"))
     sub_anc = subtree.select(F.col("_s").alias("ancestor"))
-    # rows linking an outside ancestor to a subtree node go; rows inside the subtree stay
+    # rows inside the subtree stay; rows from an outside ancestor into it go
     in_sub = clo.join(sub_ids, "descendant", "left_semi")
     kept_inside = in_sub.join(sub_anc, "ancestor", "left_semi")
     outside = clo.join(sub_ids, "descendant", "left_anti")
-    # new ancestors: the chain of the new parent, one equi-join per moved root
-    chain = clo.where(F.col("descendant") == new_parent).select(
-        F.col("ancestor").alias("_a"), F.col("depth").alias("_i"), F.lit(node).alias("_root"))
-    moved = subtree.withColumn("_root", F.lit(node)).join(chain, "_root").select(
+    chain = clo.select(F.col("ancestor").alias("_a"), F.col("descendant").alias("_d"), F.col("depth").alias("_i"))
+    moved = subtree.join(chain, subtree["_new_parent"] == chain["_d"]).select(
         F.col("_a").alias("ancestor"), F.col("_s").alias("descendant"),
         (F.col("_i") + F.col("_j") + 1).alias("depth"))
     out = outside.unionByName(kept_inside).unionByName(moved)
