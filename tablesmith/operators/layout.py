@@ -22,7 +22,7 @@ def input_bytes(spark: SparkSession, paths: list[str]) -> int:
     """Total stored size of the input files (from the file system, not by reading them)."""
     total = 0
     for p in paths:
-        fs, jpath = store._fs(spark, p)
+        fs, jpath = store.filesystem(spark, p)
         total += fs.getContentSummary(jpath).getLength()
     return total
 

@@ -16,19 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 _PREFIX = "v"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return fs.exists(jpath)
 
 
 def _versions(spark: SparkSession, table: str, committed: bool) -> list[int]:
-    fs, jpath = _fs(spark, table)
+    fs, jpath = filesystem(spark, table)
     if not fs.exists(jpath):
         return []
     found = []
