@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesmith.sources import store
 
@@ -19,12 +20,12 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
-    """Total stored size of the input files (from the file system, not by reading them)."""
-    total = 0
-    for p in paths:
-        fs, jpath = store.filesystem(spark, p)
-        total += fs.getContentSummary(jpath).getLength()
-    return total
+    """Total stored size of the input files: the ``binaryFile`` source lists them (in
+    parallel when there are many) and only their ``length`` is summed, no content read."""
+    if not paths:
+        return 0
+    files = spark.read.format("binaryFile").load(paths).select("length")
+    return int(files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
 
 
 def file_count(spark: SparkSession, df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
