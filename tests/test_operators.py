@@ -180,3 +180,14 @@ def test_latest_change_wins_whatever_the_order(spark):
     ], schema)
     got = {tuple(r)[:5] for r in apply_changes(lines, latest_changes(changes)).collect()}
     assert got == {(1, 10, 1, 5, 3), (3, 11, 1, 7, 2)}
+
+
+def test_cascade_and_set_null_deletes(spark):
+    orders = spark.createDataFrame([(100, 1), (101, 2), (102, None), (103, 1)], "order_id long, member_id long")
+    doomed = spark.createDataFrame([(1,), (1,)], "member_id long")
+    cascaded = C.cascade_delete(orders, "member_id", doomed, "member_id")
+    assert cascaded.columns == orders.columns
+    assert sorted(r["order_id"] for r in cascaded.collect()) == [101, 102]
+    detached = C.set_null_delete(orders, "member_id", doomed, "member_id")
+    assert detached.columns == orders.columns
+    assert {tuple(r) for r in detached.collect()} == {(100, None), (101, 2), (102, None), (103, None)}
