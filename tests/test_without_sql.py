@@ -166,3 +166,14 @@ def test_table_size_report(spark, small):
     assert [r["table_name"] for r in rows] == ["shop_order_lines", "shop_orders"]
     assert rows[0]["bytes"] >= rows[1]["bytes"] > 0
     assert all(r["size_text"] for r in rows)
+
+
+def test_stacked_and_flat_department_summaries_agree(spark, odd):
+    from tablesmith.plans import staff
+    from tablesmith.sources.tables import read_table
+    stacked = staff.department_summary_job(spark, odd)
+    flat = staff.department_summary_flat(read_table(spark, odd, "staff"), read_table(spark, odd, "code_values"),
+                                         staff.AS_OF)
+    def rows(df):
+        return sorted((r[0], r[1], None if r[2] is None else round(r[2], 6), round(r[3], 6)) for r in df.collect())
+    assert rows(stacked) == rows(flat) and rows(flat)
