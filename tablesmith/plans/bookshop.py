@@ -84,12 +84,19 @@ def book_orders_1nf_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_3nf(spark: SparkSession, folder: str, job: str) -> dict[str, DataFrame]:
+    """Write the six tables, and one report of the keys whose dependent values disagree
+    (``table_name``, the key as text, the number of distinct dependent combinations)."""
     items, _ = sheet_items(_raw(spark, folder))
     out = job_dir(spark, job, folder)
-    written = {}
+    written, report = {}, None
     for name, (table, conflicts) in normalize_3nf(items).items():
         written[name] = spark.read.parquet(publish(table, f"{out}/{name}"))
-        publish(conflicts, f"{out}/{name}_conflicts")
+        key = TABLES_3NF[name][0]
+        part = conflicts.select(F.lit(name).alias("table_name"),
+                                F.concat_ws("|", *[F.col(k).cast("string") for k in key]).alias("key_value"),
+                                "variants")
+        report = part if report is None else report.unionByName(part)
+    publish(report, f"{out}/conflicting_keys")
     return written
 
 
