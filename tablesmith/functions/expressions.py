@@ -70,5 +70,5 @@ def amount(quantity: str | Column = "quantity", price: str | Column = "unit_pric
 
 
 def exact_sum(c: str | Column, precision: int = 31) -> Column:
-    """Sum kept at the contract's precision (a sum of sums would widen it further)."""
+    """Sum kept at the report's declared precision (a sum of sums would widen it further)."""
     return F.sum(col_of(c)).cast(f"decimal({precision},0)")
