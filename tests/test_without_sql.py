@@ -177,3 +177,14 @@ def test_stacked_and_flat_department_summaries_agree(spark, odd):
     def rows(df):
         return sorted((r[0], r[1], None if r[2] is None else round(r[2], 6), round(r[3], 6)) for r in df.collect())
     assert rows(stacked) == rows(flat) and rows(flat)
+
+
+def test_shop_load_rerun_replaces(spark, small):
+    from tablesmith.session import job_dir
+    from tablesmith.sources import store
+    first = validation.shop_load_job(spark, small).count()
+    second = validation.shop_load_job(spark, small).count()
+    out = job_dir(spark, "shop_load", small)
+    lines = store.read_current(spark, f"{out}/shop_order_lines")
+    assert first == second
+    assert lines.count() == lines.select("line_id").distinct().count()
