@@ -65,10 +65,16 @@ def texts(column: pa.Array) -> Iterator[Texts]:
         row = end
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """``base ** i`` modulo 2**64 for i under ``n``, kept for the next slice."""
+    if n > len(_POWERS.get(base, ())):
+        out = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+        out[0] = 1
+        _POWERS[base] = np.cumprod(out, dtype=np.uint64)
+    return _POWERS[base][:n]
 
 
 def words(part: Texts) -> Words:
@@ -80,9 +86,13 @@ def words(part: Texts) -> Words:
     after = np.concatenate([letter[1:], [False]]) if len(letter) else letter
     start = np.flatnonzero(letter & (~before | cut[:-1]))
     end = np.flatnonzero(letter & (~after | cut[1:])) + 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUE[lower] * _powers(_BASE, len(lower)), dtype=np.uint64)])
-    hashes = mix((sums[end] - sums[start]) * _powers(_BASE_INVERSE, len(lower) + 1)[start])
-    return Words(hashes, np.searchsorted(start, part.offsets), start, end, lower)
+    return Words(runs(lower, start, end), np.searchsorted(start, part.offsets), start, end, lower)
+
+
+def runs(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of bytes from ``start`` to ``end``, from one running sum over all of them."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUE[data] * _powers(_BASE, len(data)), dtype=np.uint64)])
+    return mix((sums[end] - sums[start]) * _powers(_BASE_INVERSE, len(data) + 1)[start])
 
 
 def joined(hashes: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
