@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.llm import arrays, tables
 
-DEPTH = 5
+DEPTH = 6
 #: Words and contexts are looked up once for each chunk of about so many bytes of text.
 CHUNK_BYTES = 16_000_000
 END_WORD = np.uint64(1)

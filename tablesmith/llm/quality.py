@@ -17,6 +17,8 @@ TRIGRAMS, REPEATS = 1 << 15, 256
 FEATURES = TRIGRAMS + REPEATS
 #: Labelled documents to learn from, at most about so many.
 MOST_LABELLED = 8000
+#: Score from which a text counts as good.
+ACCEPTED = 0.3
 
 
 def indicators(part: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +50,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Model(NamedTuple):
-    """Weight of each feature, the bias, and the slope and offset that turn a margin into a probability."""
+    """For each feature its weight times its ratio and its squared ratio; the bias; and the slope and offset that turn a margin into a probability."""
 
     weights: np.ndarray
     bias: float
@@ -104,7 +106,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray) -> Model:
     """Fit to texts given as arrays of distinct features. With a single label or none, every score is its share."""
     if len(set(labels.tolist())) < 2:
         share = (labels.sum() + 1) / (len(labels) + 2)
-        return Model(np.zeros(FEATURES), 0.0, 0.0, float(np.log(share / (1 - share))))
+        return Model(np.zeros((2, FEATURES)), 0.0, 0.0, float(np.log(share / (1 - share))))
     # margins for the calibration come from a model that has not seen the text
     unseen, half = np.zeros(len(rows)), np.arange(len(rows)) % 2
     for k in (0, 1):
@@ -119,16 +121,29 @@ def fit(rows: list[np.ndarray], labels: np.ndarray) -> Model:
     return Model(np.stack([weights * ratios, ratios**2]), bias, *calibration(unseen, labels))
 
 
+def probabilities(model: Model, column: pa.Array) -> np.ndarray:
+    """The probability of label 1 of each text of an Arrow column."""
+    scaled, squares = model.weights
+    found = [np.zeros(0)]
+    for part in arrays.texts(column):
+        margin = margins(*indicators(part), len(part.offsets) - 1, scaled, squares, model.bias)
+        found.append(1 / (1 + np.exp(-np.clip(model.slope * margin + model.offset, -30, 30))))
+    return np.concatenate(found)
+
+
 def _scores(model: Model) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scaled, squares = model.weights if model.weights.ndim == 2 else (model.weights, model.weights)
         for batch in batches:
-            for part in arrays.texts(batch.column("text")):
-                n = len(part.offsets) - 1
-                margin = margins(*indicators(part), n, scaled, squares, model.bias)
-                score = 1 / (1 + np.exp(-np.clip(model.slope * margin + model.offset, -30, 30)))
-                rows = batch.slice(part.row, n)
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(score)], names=[*rows.schema.names[:-1], "text", "score"])
+            score = pa.array(probabilities(model, batch.column("text")))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), score], names=["doc_id", "score"])
+
+    return run
+
+
+def _accepted(model: Model, least: float) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(probabilities(model, batch.column("text")) >= least))
 
     return run
 
@@ -142,13 +157,16 @@ def train(docs: DataFrame, labels: DataFrame, label: str, most: int = MOST_LABEL
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``score``, the probability of label 1 from 0 to 1; empty and NULL texts get one too.
+    """(``doc_id``, ``score``) of ``docs`` (``doc_id`` long, ``text``): the probability of label 1.
 
-    A column that is already named ``score`` is replaced.
+    An empty or NULL text has no features and gets the score of the bias alone.
     """
-    own = [c for c in docs.columns if c not in ("score", "text")]
-    rows = docs.select(*own, "text")
-    return rows.mapInArrow(_scores(model), rows.withColumn("score", F.lit(0.5)).schema)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_scores(model), "doc_id long, score double")
+
+
+def accepted(docs: DataFrame, model: Model, least: float = ACCEPTED) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores ``least`` or more, with all their columns."""
+    return docs.mapInArrow(_accepted(model, least), docs.schema)
 
 
 def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,4 +174,4 @@ def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = tables.read(spark, folder, "documents").select("doc_id", "text"), tables.read(spark, folder, "labels")
     held_out = tables.in_fold("doc_id", 5, 0)
     model = train(docs.where(~held_out), labels, "quality")
-    return scored(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))

@@ -117,10 +117,10 @@ def _writer(tokenizer_json: str, folder: str) -> Callable:
     return run
 
 
-def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str) -> None:
+def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, order: tuple[str, ...] = ("doc_id",)) -> None:
     """Encode the whole texts of ``docs`` (``doc_id`` long, ``text``) into record files and an index in ``folder``.
 
-    The records stand in ascending order of ``doc_id`` within and across the files, NULL ids first. An
+    The records stand in ascending order of the columns ``order`` within and across the files, NULLs first. An
     empty or NULL text is the end token alone; repeated rows are written as often as they come. ``folder`` is
     new, and every executor can reach it. An empty table gives an empty index and no file.
     """
@@ -128,9 +128,11 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str) -> None:
         tokenizer = file.read()
     store, path = fs.FileSystem.from_uri(_uri(folder))
     store.create_dir(f"{path}/data")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    ordered = rows.repartitionByRange("doc_id", F.crc32(F.col("text").cast("binary"))).sortWithinPartitions("doc_id")
-    ordered.mapInArrow(_writer(tokenizer, _uri(f"{folder}/data")), INDEX).write.parquet(f"{folder}/index")
+    places = [F.col(c).alias(f"_{i}") for i, c in enumerate(order)]
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *places)
+    keys = [f"_{i}" for i in range(len(order))]
+    ordered = rows.repartitionByRange(*keys, F.crc32(F.col("text").cast("binary"))).sortWithinPartitions(*keys)
+    ordered.select("doc_id", "text").mapInArrow(_writer(tokenizer, _uri(f"{folder}/data")), INDEX).write.parquet(f"{folder}/index")
 
 
 def _uri(folder: str) -> str:
@@ -179,11 +181,13 @@ def read_checksums(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("tokens", "ids_crc32")
 
 
-def document_tokens_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents as token records, and report on each as read back from the files.
+def vocabulary_file() -> str:
+    """The vocabulary ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
-    The vocabulary is the file ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
-    """
+
+def document_tokens_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token records, and report on each as read back from the files."""
     out = tables.new_folder(spark, "tokens")
-    write_tokens(tables.read(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), out)
+    write_tokens(tables.read(spark, folder, "documents"), vocabulary_file(), out)
     return read_checksums(spark, out)
