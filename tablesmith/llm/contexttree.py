@@ -8,7 +8,7 @@ prune the tree is what predicts. A context never seen in training predicts as it
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,46 +19,39 @@ from pyspark.sql import functions as F
 from tablesmith.llm import arrays, tables
 
 DEPTH = 6
-#: Words and contexts are looked up once for each chunk of about so many bytes of text.
-CHUNK_BYTES = 16_000_000
+#: Words are looked up once for each chunk of about so many bytes of text.
+CHUNK_BYTES = 8_000_000
 END_WORD = np.uint64(1)
-#: Word hashes have the highest bit set, so that they are negative as longs; spelled contexts are not.
-_WORD = np.uint64(1 << 63)
 
 SCORES = "doc_id long, n_tokens long, n_known long, n_bytes long, train_tokens long, base_score double, score double"
 
 
 class Tokens(NamedTuple):
-    """The tokens of some texts: the distinct ones, which one stands at each place, and the first place of each text."""
+    """The tokens of some texts: the distinct ones and their bytes, which one stands at each place, and the first place of each text."""
 
     keys: np.ndarray
+    words: list[bytes]
     at: np.ndarray
     first: np.ndarray
-    owner: np.ndarray
-    spelled: np.ndarray
 
 
 def tokens(column: pa.Array) -> Tokens:
-    """``spelled`` are keys of a context and the byte after it, and ``owner`` the distinct token that each belongs to."""
-    hashes, firsts, seen, owners, spelled = [], [0], np.zeros(0, np.uint64), [], []
+    """The end mark is a token without bytes."""
+    hashes, firsts, spelled = [np.zeros(0, np.uint64)], [0], {int(END_WORD): b""}
     for part in arrays.texts(column):
         words = arrays.words(part)
         counts = np.diff(words.first)
         at = np.arange(len(words.hash)) + np.repeat(np.arange(len(counts)), counts)
-        own = np.full(len(words.hash) + len(counts), END_WORD | _WORD)
-        own[at] = words.hash | _WORD
+        own = np.full(len(words.hash) + len(counts), END_WORD)
+        own[at] = words.hash
         hashes.append(own)
         firsts += (firsts[-1] + np.cumsum(counts + 1)).tolist()
-        distinct, where = np.unique(words.hash | _WORD, return_index=True)
-        new = ~np.isin(distinct, seen, assume_unique=True)
-        seen = np.union1d(seen, distinct[new])
-        owner, keys = spelling(words.lower, words.start[where[new]], words.end[where[new]])
-        owners.append(distinct[new][owner])
-        spelled.append(keys)
-    keys, at = np.unique(np.concatenate([*hashes, np.zeros(0, np.uint64)]), return_inverse=True)
-    owners.append(np.array([END_WORD | _WORD]))
-    spelled.append(np.array([10], np.uint64))
-    return Tokens(keys, at, np.array(firsts), np.searchsorted(keys, np.concatenate(owners)), np.concatenate(spelled))
+        distinct, where = np.unique(words.hash, return_index=True)
+        for key, i in zip(distinct.tolist(), where.tolist()):
+            if key not in spelled:
+                spelled[key] = words.lower[words.start[i] : words.end[i]].tobytes()
+    keys, at = np.unique(np.concatenate(hashes), return_inverse=True)
+    return Tokens(keys, [spelled[k] for k in keys.tolist()], at, np.array(firsts))
 
 
 def spelling(lower: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -180,45 +173,46 @@ def byte_probabilities(counts: DataFrame) -> DataFrame:
 
 
 def _needed(table: pa.Table) -> pa.Table:
-    """The distinct tokens and contexts of a chunk, with their counts in its training texts."""
-    table = table.combine_chunks()
+    """The distinct tokens of a chunk, with their counts in its training texts."""
+    chunk = table["chunk"][0].as_py()
     found = tokens(_column(table, "text"))
-    trains = np.repeat(table["trains"].to_numpy(), np.diff(found.first))
-    counts = np.bincount(found.at, trains, len(found.keys))
-    spelled, at = np.unique(found.spelled, return_inverse=True)
-    keys = np.concatenate([found.keys, spelled]).view(np.int64)
-    n = np.concatenate([counts, np.bincount(at, counts[found.owner], len(spelled))]).astype(np.int64)
-    return pa.table({"chunk": pa.array(np.full(len(keys), table["chunk"][0].as_py())), "key": keys, "n": n})
+    counts = np.bincount(found.at, np.repeat(table["trains"].to_numpy(), np.diff(found.first)), len(found.keys))
+    return pa.table({"chunk": np.full(len(counts), chunk), "token": found.keys.view(np.int64), "word": pa.array(found.words, pa.binary()), "n": counts.astype(np.int64)})
 
 
 def _column(table: pa.Table, name: str) -> pa.Array:
     return pa.concat_arrays([c.cast(pa.large_string()) for c in table[name].chunks] or [pa.array([], pa.large_string())])
 
 
+def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each byte of each token in its context; the end mark is a line feed, which no word has."""
+    for batch in batches:
+        words = [w or b"\n" for w in batch.column("word").to_pylist()]
+        end = np.cumsum([len(w) for w in words])
+        owner, keys = spelling(np.frombuffer(b"".join(words), np.uint8), np.concatenate([[0], end[:-1]]), end)
+        kept = (batch.column("word").to_numpy(zero_copy_only=False) != b"")[owner] | (keys == 10)
+        rows = pa.array(owner[kept])
+        yield pa.RecordBatch.from_arrays([batch.column("token").take(rows), batch.column("n").take(rows), pa.array(keys[kept].view(np.int64))], names=["token", "n", "key"])
+
+
 def _score(train_tokens: int, vocabulary: int) -> Callable:
     def run(docs: pa.Table, values: pa.Table) -> pa.Table:
         found = tokens(_column(docs, "text"))
-        order = np.argsort(values["key"].to_numpy())
-        keys, value = values["key"].to_numpy()[order], values["value"].to_numpy()[order]
-
-        def looked_up(wanted):
-            return value[np.searchsorted(keys, wanted.view(np.int64))]
-
-        counts = looked_up(found.keys)
+        # the chunk's tokens are exactly those delivered
+        order = np.argsort(values["token"].to_numpy().view(np.uint64))
+        counts, own, size = (values[c].to_numpy()[order] for c in ("n", "value", "size"))
         base = np.log10((counts + 0.5) / (train_tokens + 0.5 * (vocabulary + 1)))
-        own = np.bincount(found.owner, looked_up(found.spelled), len(found.keys))
-        size = np.bincount(found.owner, minlength=len(found.keys))
         row = np.repeat(np.arange(len(docs)), np.diff(found.first))
-        sums = [np.bincount(row, x[found.at], len(docs)) for x in (counts > 0, size, base, own)]
+        known, n_bytes, base_score, score = (np.bincount(row, x[found.at], len(docs)) for x in (counts > 0, size, base, own))
         return pa.table(
             {
                 "doc_id": docs["doc_id"],
                 "n_tokens": np.diff(found.first),
-                "n_known": sums[0].astype(np.int64),
-                "n_bytes": sums[1].astype(np.int64),
+                "n_known": known.astype(np.int64),
+                "n_bytes": n_bytes.astype(np.int64),
                 "train_tokens": np.full(len(docs), train_tokens),
-                "base_score": sums[2],
-                "score": sums[3],
+                "base_score": base_score,
+                "score": score,
             }
         )
 
@@ -231,20 +225,21 @@ def scores(docs: DataFrame) -> DataFrame:
     Returns for each row the numbers of tokens, of tokens known from training and of spelled bytes; ``score``, the logarithm
     (base 10) of the text's probability; and ``base_score``, the same by the frequencies of whole words alone. The
     code length is ``-score * log2(10) / n_bytes`` bits for each byte. An empty or NULL text is the end mark alone.
-    Counts and predictions are joined to chunks of the text, each word and context once for each chunk, so
-    neither is ever held as a whole by one task.
+    Each distinct word is spelled and predicted once; its value is joined to the chunks of text that have it, so
+    the vocabulary is never held as a whole by one task.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("trains", F.lit(False)).alias("trains"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = 1 + size // CHUNK_BYTES
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
-    needed = tables.stored(rows.groupBy("chunk").applyInArrow(_needed, "chunk long, key long, n long"), "needed")
-    known = tables.stored(needed.groupBy("key").agg(F.sum("n").alias("n")), "counts")
-    words = known.where("key < 0")
+    needed = tables.stored(rows.groupBy("chunk").applyInArrow(_needed, "chunk long, token long, word binary, n long"), "needed")
+    words = tables.stored(needed.groupBy("token").agg(F.sum("n").alias("n"), F.first("word").alias("word")), "vocabulary")
     train_tokens, vocabulary = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    bytes_known = byte_probabilities(known.where("key >= 0"))
-    values = words.select("key", F.col("n").cast("double").alias("value")).union(bytes_known)
-    delivered = needed.select("chunk", "key").join(values, "key").select("chunk", "key", "value")
+    spelled = words.mapInArrow(_spelled, "token long, n long, key long")
+    contexts = tables.stored(spelled.groupBy("key").agg(F.sum("n").alias("n")), "contexts")
+    values = spelled.join(byte_probabilities(contexts), "key").groupBy("token").agg(F.sum("value").alias("value"), F.count("*").alias("size"))
+    known = words.select("token", "n").join(values, "token")
+    delivered = needed.select("chunk", "token").join(known, "token").select("chunk", "token", "n", "value", "size")
     return rows.groupBy("chunk").cogroup(delivered.groupBy("chunk")).applyInArrow(_score(train_tokens, vocabulary), SCORES)
 
 
