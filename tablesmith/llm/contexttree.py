@@ -1,73 +1,73 @@
-"""Language-model scores by context-tree weighting over the bytes of words.
+"""Language-model scores by context-tree weighting over the bytes of a text.
 
-A text is its words in order and an end mark. A word is spelled byte by byte and closed by a space; a byte is eight binary
-decisions. Each decision has a tree of contexts, the last zero to five bytes of the word so far. In every
+A text is its words in order, each closed by a space, and an end mark. A byte is eight binary
+decisions. Each decision has a tree of contexts, the last zero to five bytes, which reach into the words before. In every
 context the bits seen are coded by the Krichevsky-Trofimov estimate, and the weighted mixture over all ways to
 prune the tree is what predicts. A context never seen in training predicts as its parent does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesmith.llm import arrays, tables
 
-DEPTH = 6
-#: Words are looked up once for each chunk of about so many bytes of text.
-CHUNK_BYTES = 8_000_000
+DEPTH = 5
+#: Words and contexts are looked up once for each chunk of about so many bytes of text.
+CHUNK_BYTES = 32_000_000
 END_WORD = np.uint64(1)
+#: Word hashes have the highest bit set, so that they are negative as longs; contexts are not.
+_WORD = np.uint64(1 << 63)
 
 SCORES = "doc_id long, n_tokens long, n_known long, n_bytes long, train_tokens long, base_score double, score double"
 
 
-class Tokens(NamedTuple):
-    """The tokens of some texts: the distinct ones and their bytes, which one stands at each place, and the first place of each text."""
+class Units(NamedTuple):
+    """The distinct tokens or spelled bytes of some texts as keys, which one stands at each place, and the row of each place."""
 
     keys: np.ndarray
-    words: list[bytes]
     at: np.ndarray
-    first: np.ndarray
-
-
-def tokens(column: pa.Array) -> Tokens:
-    """The end mark is a token without bytes."""
-    hashes, firsts, spelled = [np.zeros(0, np.uint64)], [0], {int(END_WORD): b""}
-    for part in arrays.texts(column):
-        words = arrays.words(part)
-        counts = np.diff(words.first)
-        at = np.arange(len(words.hash)) + np.repeat(np.arange(len(counts)), counts)
-        own = np.full(len(words.hash) + len(counts), END_WORD)
-        own[at] = words.hash
-        hashes.append(own)
-        firsts += (firsts[-1] + np.cumsum(counts + 1)).tolist()
-        distinct, where = np.unique(words.hash, return_index=True)
-        for key, i in zip(distinct.tolist(), where.tolist()):
-            if key not in spelled:
-                spelled[key] = words.lower[words.start[i] : words.end[i]].tobytes()
-    keys, at = np.unique(np.concatenate(hashes), return_inverse=True)
-    return Tokens(keys, [spelled[k] for k in keys.tolist()], at, np.array(firsts))
-
-
-def spelling(lower: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of the words, and the space behind each, the word's number and the key of context and byte.
-
-    A key has the nearest byte of the context highest, and zeros where the word had not begun.
+    row: np.ndarray
+
+
+def units(part: arrays.Texts) -> tuple[Units, Units]:
+    """The tokens of the texts, and their bytes in context."""
+    words = arrays.words(part)
+    counts = np.diff(words.first)
+    rows = part.row + np.arange(len(counts))
+    tokens = np.full(len(words.hash) + len(counts), END_WORD | _WORD)
+    tokens[np.arange(len(words.hash)) + np.repeat(np.arange(len(counts)), counts)] = words.hash | _WORD
+    row, keys = spelling(words)
+    return Units(*np.unique(tokens, return_inverse=True), np.repeat(rows, counts + 1)), Units(*np.unique(keys, return_inverse=True), part.row + row)
+
+
+def spelling(words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of the texts' words, the spaces behind them and the end marks (line feeds): the text's number, and the key of context and byte.
+
+    A key has the nearest byte of the context highest, and zeros where the text had not begun.
     """
-    size = end - start + 1
-    owner = np.repeat(np.arange(len(size)), size)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
-    text = np.where(place == np.repeat(size - 1, size), 32, lower[np.minimum(start[owner] + place, len(lower) - 1)] if len(lower) else 0).astype(np.uint64)
+    counts, size = np.diff(words.first), words.end - words.start
+    texts = np.repeat(np.arange(len(counts)), counts)
+    start = np.cumsum(size + 1) - size - 1 + texts
+    total = int((size + 1).sum()) + len(counts)
+    inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    text = np.full(total, 32, np.uint64)
+    text[np.repeat(start, size) + inside] = words.lower[np.repeat(words.start, size) + inside]
+    length = np.bincount(texts, size + 1, len(counts)).astype(np.int64) + 1
+    end = np.cumsum(length)
+    text[end - 1] = 10
+    place = np.arange(total) - np.repeat(end - length, length)
     keys = text.copy()
     for back in range(1, DEPTH + 1):
-        before = np.concatenate([np.zeros(min(back, len(text)), np.uint64), text[:-back]])
+        before = np.concatenate([np.zeros(min(back, total), np.uint64), text[:-back]])
         keys |= np.where(place >= back, before, 0).astype(np.uint64) << np.uint64(8 * (DEPTH + 1 - back))
-    return owner, keys
+    return np.repeat(np.arange(len(counts)), length), keys
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -173,48 +173,31 @@ def byte_probabilities(counts: DataFrame) -> DataFrame:
 
 
 def _needed(table: pa.Table) -> pa.Table:
-    """The distinct tokens of a chunk, with their counts in its training texts."""
-    chunk = table["chunk"][0].as_py()
-    found = tokens(_column(table, "text"))
-    counts = np.bincount(found.at, np.repeat(table["trains"].to_numpy(), np.diff(found.first)), len(found.keys))
-    return pa.table({"chunk": np.full(len(counts), chunk), "token": found.keys.view(np.int64), "word": pa.array(found.words, pa.binary()), "n": counts.astype(np.int64)})
+    """The distinct tokens and contexts of a chunk, with their counts in its training texts."""
+    chunk, trains = table["chunk"][0].as_py(), table["trains"].to_numpy()
+    found = [(u.keys, np.bincount(u.at, trains[u.row], len(u.keys))) for part in arrays.texts(_column(table, "text")) for u in units(part)]
+    keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+    counts = np.bincount(at, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
+    return pa.table({"chunk": np.full(len(keys), chunk), "key": keys.view(np.int64), "n": counts})
 
 
 def _column(table: pa.Table, name: str) -> pa.Array:
     return pa.concat_arrays([c.cast(pa.large_string()) for c in table[name].chunks] or [pa.array([], pa.large_string())])
 
 
-def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each byte of each token in its context; the end mark is a line feed, which no word has."""
-    for batch in batches:
-        words = [w or b"\n" for w in batch.column("word").to_pylist()]
-        end = np.cumsum([len(w) for w in words])
-        owner, keys = spelling(np.frombuffer(b"".join(words), np.uint8), np.concatenate([[0], end[:-1]]), end)
-        kept = (batch.column("word").to_numpy(zero_copy_only=False) != b"")[owner] | (keys == 10)
-        rows = pa.array(owner[kept])
-        yield pa.RecordBatch.from_arrays([batch.column("token").take(rows), batch.column("n").take(rows), pa.array(keys[kept].view(np.int64))], names=["token", "n", "key"])
-
-
 def _score(train_tokens: int, vocabulary: int) -> Callable:
     def run(docs: pa.Table, values: pa.Table) -> pa.Table:
-        found = tokens(_column(docs, "text"))
-        # the chunk's tokens are exactly those delivered
-        order = np.argsort(values["token"].to_numpy().view(np.uint64))
-        counts, own, size = (values[c].to_numpy()[order] for c in ("n", "value", "size"))
-        base = np.log10((counts + 0.5) / (train_tokens + 0.5 * (vocabulary + 1)))
-        row = np.repeat(np.arange(len(docs)), np.diff(found.first))
-        known, n_bytes, base_score, score = (np.bincount(row, x[found.at], len(docs)) for x in (counts > 0, size, base, own))
-        return pa.table(
-            {
-                "doc_id": docs["doc_id"],
-                "n_tokens": np.diff(found.first),
-                "n_known": known.astype(np.int64),
-                "n_bytes": n_bytes.astype(np.int64),
-                "train_tokens": np.full(len(docs), train_tokens),
-                "base_score": base_score,
-                "score": score,
-            }
-        )
+        order = np.argsort(values["key"].to_numpy())
+        keys, value = values["key"].to_numpy()[order], values["value"].to_numpy()[order]
+        out = np.zeros((5, len(docs)))
+        for part in arrays.texts(_column(docs, "text")):
+            tokens, spelled = units(part)
+            counts, predicted = (value[np.searchsorted(keys, u.keys.view(np.int64))] for u in (tokens, spelled))
+            base = np.log10((counts + 0.5) / (train_tokens + 0.5 * (vocabulary + 1)))
+            for i, (u, x) in enumerate(((tokens, np.ones(len(counts))), (tokens, counts > 0), (spelled, np.ones(len(predicted))), (tokens, base), (spelled, predicted))):
+                out[i] += np.bincount(u.row, x[u.at], len(docs))
+        columns = [*out[:3].astype(np.int64), np.full(len(docs), train_tokens), *out[3:]]
+        return pa.table([docs["doc_id"], *map(pa.array, columns)], names=[c.split()[0] for c in SCORES.split(", ")])
 
     return run
 
@@ -225,21 +208,21 @@ def scores(docs: DataFrame) -> DataFrame:
     Returns for each row the numbers of tokens, of tokens known from training and of spelled bytes; ``score``, the logarithm
     (base 10) of the text's probability; and ``base_score``, the same by the frequencies of whole words alone. The
     code length is ``-score * log2(10) / n_bytes`` bits for each byte. An empty or NULL text is the end mark alone.
-    Each distinct word is spelled and predicted once; its value is joined to the chunks of text that have it, so
-    the vocabulary is never held as a whole by one task.
+    Counts and predictions are joined to chunks of the text, each word and context once for each chunk, so
+    neither is ever held as a whole by one task.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("trains", F.lit(False)).alias("trains"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = 1 + size // CHUNK_BYTES
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
-    needed = tables.stored(rows.groupBy("chunk").applyInArrow(_needed, "chunk long, token long, word binary, n long"), "needed")
-    words = tables.stored(needed.groupBy("token").agg(F.sum("n").alias("n"), F.first("word").alias("word")), "vocabulary")
-    train_tokens, vocabulary = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    spelled = words.mapInArrow(_spelled, "token long, n long, key long")
-    contexts = tables.stored(spelled.groupBy("key").agg(F.sum("n").alias("n")), "contexts")
-    values = spelled.join(byte_probabilities(contexts), "key").groupBy("token").agg(F.sum("value").alias("value"), F.count("*").alias("size"))
-    known = words.select("token", "n").join(values, "token")
-    delivered = needed.select("chunk", "token").join(known, "token").select("chunk", "token", "n", "value", "size")
+    needed = rows.groupBy("chunk").applyInArrow(_needed, "chunk long, key long, n long")
+    # a key has one row for each chunk at most
+    counted = tables.stored(needed.select("chunk", "key", F.sum("n").over(Window.partitionBy("key")).alias("n")), "counts")
+    known = counted.groupBy("key").agg(F.first("n").alias("n"))
+    train_tokens, vocabulary = known.where("key < 0 and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    predictions = byte_probabilities(tables.stored(known.where("key >= 0"), "contexts"))
+    words = counted.where("key < 0").select("chunk", "key", F.col("n").cast("double").alias("value"))
+    delivered = words.union(counted.where("key >= 0").select("chunk", "key").join(predictions, "key").select("chunk", "key", "value"))
     return rows.groupBy("chunk").cogroup(delivered.groupBy("chunk")).applyInArrow(_score(train_tokens, vocabulary), SCORES)
 
 
