@@ -55,16 +55,17 @@ def cluster(df: DataFrame, columns: list[str], table: str, files: int | None = N
 def partition(df: DataFrame, column: str, table: str) -> str:
     """Write ``df`` with one folder per value of ``column`` (a new version of ``table``).
 
-    Rows are first shuffled by the partition value so each folder gets few files.
+    Rows are first shuffled by the partition value so each folder gets few files; adaptive execution
+    divides a large one among several tasks.
     """
-    return store.publish(df.repartition(column), table, partition_by=[column])
+    return store.publish(df.hint("rebalance", column), table, partition_by=[column])
 
 
 def bucket(df: DataFrame, key: str, buckets: int, name: str, path: str) -> DataFrame:
     """Save ``df`` as catalog table ``name`` at ``path``, bucketed and sorted by ``key``.
 
     Two tables bucketed alike on the same key are joined bucket by bucket, without an
-    exchange of data.
+    exchange of data. Rows are first shuffled by bucket, which gives one file for each.
     """
-    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name))
+    (df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name))
     return df.sparkSession.table(name)

@@ -52,30 +52,17 @@ def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFram
     )
 
 
-def statistics_estimate(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.01,
-                        exact_below: int = 1000) -> DataFrame:
-    """Exact NULL counts, distinct-count estimates and the most common value, per column.
-
-    The distinct estimate is HyperLogLog++ (``approx_count_distinct``) in the same pass as
-    the NULL counts; columns whose distinct count is under ``exact_below`` report the
-    exact count, which the value-count aggregation yields at little cost since such a
-    column combines to a few rows per task.
+def statistics_estimate(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """NULL counts, distinct counts and the most common value, per column.
+
+    The most common value needs every value counted, which gives the distinct count as well.
     """
     columns = columns or df.columns
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"_null{i}"),
-                 F.approx_count_distinct(c, rsd).alias(f"_hll{i}")]
-    one = df.agg(*aggs)
-    est = _long(one, [F.struct(F.lit(c).alias("column_name"), F.col(f"_null{i}").alias("null_count"),
-                               F.col(f"_hll{i}").alias("hll")) for i, c in enumerate(columns)])
-    values = value_counts(df, columns)
-    return est.join(values, "column_name", "left").select(
-        "column_name", "null_count",
-        F.when(F.col("distinct_count") < exact_below, F.col("distinct_count"))
-        .otherwise(F.col("hll")).cast("bigint").alias("approx_distinct"),
-        "top_value",
-    )
+    one = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_null{i}") for i, c in enumerate(columns)])
+    nulls = _long(one, [F.struct(F.lit(c).alias("column_name"), F.col(f"_null{i}").alias("null_count"))
+                        for i, c in enumerate(columns)])
+    return nulls.join(value_counts(df, columns), "column_name", "left").select(
+        "column_name", "null_count", F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("approx_distinct"), "top_value")
 
 
 def selectivity(flagged: DataFrame, predicates: list[str], reach: str | None = None) -> DataFrame:
@@ -89,7 +76,7 @@ def selectivity(flagged: DataFrame, predicates: list[str], reach: str | None = N
     one = flagged.agg(*aggs)
     return _long(one, [
         F.struct(F.lit(p).alias("predicate"), F.col(f"_k{i}").alias("kept"), F.col("_total").alias("total"),
-                 (F.col(f"_k{i}") / F.col("_total")).alias("fraction"),
+                 F.try_divide(f"_k{i}", "_total").alias("fraction"),
                  (F.col(f"_r{i}") if reach else F.lit(None).cast("bigint")).alias("reached"))
         for i, p in enumerate(predicates)
     ])
@@ -104,7 +91,7 @@ def list_columns(df: DataFrame, table: str, columns: list[str], sep: str = ",")
     one = df.agg(*aggs)
     return _long(one, [
         F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col(f"_nn{i}").alias("non_null"),
-                 (F.col(f"_l{i}") / F.col(f"_nn{i}")).alias("list_share"),
+                 F.try_divide(f"_l{i}", f"_nn{i}").alias("list_share"),
                  F.when(F.col(f"_nn{i}") > 0, F.col(f"_m{i}")).cast("int").alias("max_items"))
         for i, c in enumerate(columns)
     ])

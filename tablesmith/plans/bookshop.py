@@ -32,7 +32,7 @@ INTENDED_FDS = [
     ("pref_code", "pref_name"),
 ]
 
-# The third-normal-form tables: name -> (key, dependent columns), taken from item rows.
+# The third-normal-form tables: name -> (key, dependent columns).
 TABLES_3NF = {
     "orders": (["order_no"], ["order_date", "customer_no"]),
     "lines": (["order_no", "book_id"], []),
@@ -42,6 +42,9 @@ TABLES_3NF = {
     "publishers": (["publisher_code"], ["publisher_name"]),
 }
 
+# Tables taken from the sheet itself, so that orders without books are kept; the others come from its items.
+SHEET_TABLES = ("orders", "customers", "prefectures")
+
 # Determinants of the item table's dependencies, for the normal-form audit.
 AUDIT_DETERMINANTS = ["order_no", "customer_no", "pref_code", "book_id", "publisher_code"]
 
@@ -57,14 +60,14 @@ def sheet_items(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return items.withColumn("book_price", whole_number("book_price")), uneven
 
 
-def normalize_3nf(items: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
+def normalize_3nf(sheet: DataFrame, items: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
     """The six tables and, for each, the keys whose dependent values disagree."""
-    return {name: extract(items, key, deps) for name, (key, deps) in TABLES_3NF.items()}
+    return {name: extract(sheet if name in SHEET_TABLES else items, key, deps) for name, (key, deps) in TABLES_3NF.items()}
 
 
 def widen_3nf(t: dict[str, DataFrame]) -> DataFrame:
-    """Rejoin the six tables into wide item rows."""
-    return widen(t["lines"], [
+    """Rejoin the six tables into wide item rows; an order without books has one row, without a book."""
+    return widen(t["orders"].select("order_no").join(t["lines"], "order_no", "left"), [
         (t["orders"], ["order_no"]), (t["customers"], ["customer_no"]), (t["prefectures"], ["pref_code"]),
         (t["books"], ["book_id"]), (t["publishers"], ["publisher_code"]),
     ]).select("order_no", "book_id", "order_date", "customer_no", "customer_name", "customer_email",
@@ -86,10 +89,11 @@ def book_orders_1nf_job(spark: SparkSession, folder: str) -> DataFrame:
 def _write_3nf(spark: SparkSession, folder: str, job: str) -> dict[str, DataFrame]:
     """Write the six tables, and one report of the keys whose dependent values disagree
     (``table_name``, the key as text, the number of distinct dependent combinations)."""
-    items, _ = sheet_items(_raw(spark, folder))
+    raw = _raw(spark, folder)
+    items, _ = sheet_items(raw)
     out = job_dir(spark, job, folder)
     written, report = {}, None
-    for name, (table, conflicts) in normalize_3nf(items).items():
+    for name, (table, conflicts) in normalize_3nf(raw.dropDuplicates(), items).items():
         written[name] = spark.read.parquet(publish(table, f"{out}/{name}"))
         key = TABLES_3NF[name][0]
         part = conflicts.select(F.lit(name).alias("table_name"),
@@ -111,7 +115,12 @@ def book_orders_3nf_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def book_orders_widen_job(spark: SparkSession, folder: str) -> DataFrame:
-    return widen_3nf(_write_3nf(spark, folder, "book_orders_widen"))
+    """Rejoin the written tables, and write the items of the sheet that the result does not return as they were."""
+    wide = widen_3nf(_write_3nf(spark, folder, "book_orders_widen"))
+    items, _ = sheet_items(_raw(spark, folder))
+    lost = items.where("book_id is not null").select(*wide.columns).subtract(wide)
+    publish(lost, f"{job_dir(spark, 'book_orders_widen', folder)}/items_not_returned")
+    return wide
 
 
 def fd_violations_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,10 +176,10 @@ SELECT order_no, position, book_id, book_title,
 """
 
 BOOK_ORDERS_3NF_SQL = _items_sql() + """
-SELECT 'orders' AS table_name, COUNT(DISTINCT order_no) AS row_count FROM items
+SELECT 'orders' AS table_name, COUNT(DISTINCT order_no) AS row_count FROM book_orders_raw
 UNION ALL SELECT 'lines', COUNT(*) FROM (SELECT DISTINCT order_no, book_id FROM items WHERE book_id IS NOT NULL)
-UNION ALL SELECT 'customers', COUNT(DISTINCT customer_no) FROM items
-UNION ALL SELECT 'prefectures', COUNT(DISTINCT pref_code) FROM items
+UNION ALL SELECT 'customers', COUNT(DISTINCT customer_no) FROM book_orders_raw
+UNION ALL SELECT 'prefectures', COUNT(DISTINCT pref_code) FROM book_orders_raw
 UNION ALL SELECT 'books', COUNT(DISTINCT book_id) FROM items
 UNION ALL SELECT 'publishers', COUNT(DISTINCT publisher_code) FROM items
 """

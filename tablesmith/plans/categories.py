@@ -46,6 +46,12 @@ def _as_tree(adj: DataFrame) -> DataFrame:
     return adj.select(F.col("id").alias("category_id"), "parent_id")
 
 
+def _with_parents(spark: SparkSession, folder: str, adj: DataFrame) -> DataFrame:
+    """The whole category rows of the nodes in ``adj``, with the parents that they have there."""
+    rows = _categories(spark, folder).drop("parent_id").dropDuplicates(["category_id"])
+    return rows.join(_as_tree(adj), "category_id")
+
+
 def category_parent(categories: DataFrame) -> DataFrame:
     """Direct parent of every category whose parent exists, with the parent's name."""
     parents = categories.select(F.col("category_id").alias("parent_id"), F.col("category_name").alias("parent_name"))
@@ -161,7 +167,7 @@ def tree_delete_restrict_job(spark: SparkSession, folder: str) -> DataFrame:
     blockers, remaining = H.delete_restrict(adj, _nodes(spark, 3))
     blockers = blockers.select(F.col("parent_id").alias("category_id"), F.col("id").alias("child_id"))
     if blockers.isEmpty():
-        publish(_as_tree(remaining), f"{job_dir(spark, 'tree_delete_restrict', folder)}/categories")
+        publish(_with_parents(spark, folder, remaining), f"{job_dir(spark, 'tree_delete_restrict', folder)}/categories")
     return blockers
 
 
@@ -169,9 +175,9 @@ def tree_delete_reparent_job(spark: SparkSession, folder: str) -> DataFrame:
     """Delete node 3, moving its children to its parent; write the tree and its closure."""
     adj, clo, _ = _closure(spark, folder)
     out = job_dir(spark, "tree_delete_reparent", folder)
-    tree = publish(_as_tree(H.delete_reparent(adj, _nodes(spark, 3))), f"{out}/categories")
+    tree = publish(_with_parents(spark, folder, H.delete_reparent(adj, _nodes(spark, 3))), f"{out}/categories")
     publish(H.closure_splice(clo, 3), f"{out}/closure")
-    return spark.read.parquet(tree)
+    return spark.read.parquet(tree).select("category_id", "parent_id")
 
 
 def tree_delete_subtree_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,12 +185,12 @@ def tree_delete_subtree_job(spark: SparkSession, folder: str) -> DataFrame:
     adj, clo, _ = _closure(spark, folder)
     out = job_dir(spark, "tree_delete_subtree", folder)
     remaining, removed = H.delete_subtree(adj, _nodes(spark, 3))
-    tree = publish(_as_tree(remaining), f"{out}/categories")
+    tree = publish(_with_parents(spark, folder, remaining), f"{out}/categories")
     publish(H.closure_remove_subtree(clo, removed), f"{out}/closure")
     products = read_table(spark, folder, "shop_products")
     publish(products.join(removed.select(F.col("id").alias("category_id")), "category_id", "left_semi")
             .select("product_id", "category_id"), f"{out}/products_in_removed_categories")
-    return spark.read.parquet(tree)
+    return spark.read.parquet(tree).select("category_id", "parent_id")
 
 
 def closure_insert_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +215,7 @@ def tree_move_subtree_job(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "tree_move_subtree", folder)
     tree = adj.select("id", F.when(F.col("id") == 3, F.lit(1).cast("bigint")).otherwise(F.col("parent_id"))
                       .alias("parent_id"))
-    publish(_as_tree(tree), f"{out}/categories")
+    publish(_with_parents(spark, folder, tree), f"{out}/categories")
     path = publish(moved, f"{out}/closure")
     return spark.read.parquet(path)
 

@@ -145,7 +145,7 @@ def enrollment_validated_append_job(spark: SparkSession, folder: str) -> DataFra
     violations = enrollment_batch_violations(batch, stored, courses)
     report = spark.read.parquet(store.publish(violations, f"{table}_violations"))
     if report.isEmpty():
-        batch.write.mode("append").parquet(base)
+        store.publish(stored.unionByName(batch), table)
     return report
 
 

@@ -165,7 +165,7 @@ def regional_member_sales(
     region = members.join(prefecture_names(codes, pref_code), "prefecture", "left_semi").select(
         "member_id", "member_name"
     )
-    member_orders = unique_orders(orders, ["member_id"]).join(region.select("member_id"), "member_id", "left_semi")
+    member_orders = unique_orders(orders.join(region.select("member_id"), "member_id", "left_semi"), ["member_id"])
     per_order = (
         lines_of_orders(lines, member_orders, ["line_id", "order_id", "quantity", "unit_price"])
         .groupBy("order_id", "member_id")

@@ -11,7 +11,8 @@ from tablesmith.streaming.orders_ingest import ingest_orders
 def orders_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the order file into a de-duplicated orders table and return the table."""
     out = job_dir(spark, "orders_stream_ingest", folder)
-    ingest_orders(spark, folder, f"{out}/orders", f"{out}/checkpoint", pattern="shop_orders.parquet").awaitTermination()
+    # a pattern, because a stream reads either a folder or what a pattern matches, and the table can be one file or a folder
+    ingest_orders(spark, f"{folder}/shop_orders.parque[t]", f"{out}/orders", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/orders")
 
 

@@ -20,16 +20,13 @@ from tablesmith.sources.tables import SPECS
 
 
 def ingest_orders(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                  pattern: str | None = None, files_per_batch: int = 1, available_now: bool = True):
-    """Start the stream from the order files in ``source_dir`` into ``target``.
+                  files_per_batch: int = 1, available_now: bool = True):
+    """Start the stream from the order files in ``source_dir`` (a folder or a pattern) into ``target``.
 
-    ``pattern`` restricts the files read (a glob on file names). With
-    ``available_now`` the query processes what is there, in batches of
+    With ``available_now`` the query processes what is there, in batches of
     ``files_per_batch`` files, and stops; the caller awaits it.
     """
     reader = spark.readStream.schema(SPECS["shop_orders"].schema).option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     stream = reader.parquet(source_dir).dropDuplicates(["order_id"])
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", target).option("checkpointLocation", checkpoint))

@@ -63,8 +63,10 @@ def test_widen_rejoins_consistent_items(spark, small):
     cols = wide.columns
     lost = items.select(*cols).dropDuplicates().exceptAll(wide)
     # anything not returned as stored belongs to a key the sheet contradicts
-    assert wide.count() == items.select("order_no", "book_id").distinct().count()
-    conflicts = bookshop.normalize_3nf(items)
+    assert wide.where("book_id is not null").count() == items.select("order_no", "book_id").distinct().count()
+    raw = spark.read.parquet(table_path(small, "book_orders_raw"))
+    assert wide.select("order_no").distinct().count() == raw.select("order_no").distinct().count()
+    conflicts = bookshop.normalize_3nf(raw.dropDuplicates(), items)
     contradicted = None
     for name, (_, c) in conflicts.items():
         keys = c.drop("variants")
