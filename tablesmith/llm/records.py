@@ -171,7 +171,7 @@ def _reader(folder: str, view: Callable, kind: pa.DataType) -> Callable:
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The documents in ``folder``: ``doc_id``, ``start``, ``n_tokens`` and ``tokens``, the ids."""
-    return read_index(spark, folder).mapInArrow(_reader(_uri(f"{folder}/data"), lambda x: x, pa.list_(pa.uint32())), "doc_id long, start long, n_tokens long, tokens array<long>")
+    return read_index(spark, folder).mapInArrow(_reader(_uri(f"{folder}/data"), lambda x: x.astype(np.int64), pa.list_(pa.int64())), "doc_id long, start long, n_tokens long, tokens array<long>")
 
 
 def read_checksums(spark: SparkSession, folder: str) -> DataFrame:
