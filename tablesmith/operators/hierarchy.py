@@ -186,25 +186,22 @@ def delete_restrict(adj: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFr
 def delete_reparent(adj: DataFrame, nodes: DataFrame) -> DataFrame:
     """Delete ``nodes``, handing each one's children to its nearest surviving ancestor.
 
-    Nested deleted nodes are resolved by following parent links through deleted nodes
-    until a surviving one (or NULL) is found.
+    Chains of deleted nodes are resolved by replacing an up-link that is itself deleted with
+    that node's own, which doubles the distance covered in each round. Where the way up only
+    circles among deleted nodes, the children become roots.
     """
-    doomed = adj.join(nodes.select("id"), "id", "left_semi").select(
+    doomed = _checkpointed(adj.join(nodes.select("id"), "id", "left_semi").select(
         F.col("id").alias("_d"), F.col("parent_id").alias("_up")
-    )
-    doomed = _checkpointed(doomed)
-    # resolve chains of deleted nodes: replace an up-link that is itself deleted
-    for _ in range(doomed.count() + 1):
-        step = doomed.alias("a").join(doomed.alias("b"), F.col("a._up") == F.col("b._d"), "left").select(
-            F.col("a._d").alias("_d"),
-            F.when(F.col("b._d").isNotNull(), F.col("b._up")).otherwise(F.col("a._up")).alias("_up"),
-            F.col("b._d").isNotNull().alias("_moved"),
-        )
-        step = _checkpointed(step)
-        if step.where("_moved").isEmpty():
+    ))
+    for _ in range(doomed.count().bit_length() + 1):
+        above = doomed.toDF("_node", "_next")
+        step = _checkpointed(doomed.join(above, F.col("_up") == F.col("_node"), "left"))
+        if step.where(F.col("_node").isNotNull()).isEmpty():
             break
-        doomed = step.select("_d", "_up")
-    doomed = doomed.select("_d", "_up")
+        doomed = step.select("_d", F.when(F.col("_node").isNotNull(), F.col("_next")).otherwise(F.col("_up")).alias("_up"))
+    circling = doomed.select(F.col("_d").alias("_node"))
+    doomed = doomed.join(circling, F.col("_up") == F.col("_node"), "left").select(
+        "_d", F.when(F.col("_node").isNull(), F.col("_up")).alias("_up"))
     kept = adj.join(doomed.select(F.col("_d").alias("id")), "id", "left_anti")
     joined = kept.join(doomed, kept["parent_id"] == doomed["_d"], "left")
     return joined.select(

@@ -18,6 +18,7 @@ from tablesmith.sources.store import publish
 from tablesmith.sources.tables import read_table
 
 NEW_LEAF = 9000000
+RETIRED = (3, 4, 6, 9, 11)
 
 
 def category_adjacency(categories: DataFrame) -> DataFrame:
@@ -180,6 +181,16 @@ def tree_delete_reparent_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(tree).select("category_id", "parent_id")
 
 
+def tree_delete_reparent_nested_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete the retired nodes at once, some under others; write the tree and its closure."""
+    adj = category_adjacency(_categories(spark, folder))
+    out = job_dir(spark, "tree_delete_reparent_nested", folder)
+    path = publish(_with_parents(spark, folder, H.delete_reparent(adj, _nodes(spark, *RETIRED))), f"{out}/categories")
+    tree = spark.read.parquet(path)
+    publish(H.closure(category_adjacency(tree))[0], f"{out}/closure")
+    return tree.select("category_id", "parent_id")
+
+
 def tree_delete_subtree_job(spark: SparkSession, folder: str) -> DataFrame:
     """Delete node 3 and its subtree; write the tree, the closure and orphaned products."""
     adj, clo, _ = _closure(spark, folder)
@@ -322,3 +333,15 @@ WITH RECURSIVE down(category_id, depth) AS (
 )
 SELECT category_id, parent_id FROM shop_categories WHERE category_id NOT IN (SELECT category_id FROM down)
 """
+
+TREE_DELETE_REPARENT_NESTED_SQL = f"""
+WITH RECURSIVE gone AS (SELECT category_id, parent_id FROM shop_categories WHERE category_id IN {RETIRED}),
+up(category_id, parent_id, steps) AS (
+  SELECT category_id, parent_id, 0 FROM shop_categories WHERE category_id NOT IN {RETIRED}
+  UNION
+  SELECT u.category_id, g.parent_id, u.steps + 1 FROM up u JOIN gone g ON g.category_id = u.parent_id
+  WHERE u.steps < {len(RETIRED)}
+)
+SELECT category_id, CASE WHEN parent_id IN {RETIRED} THEN NULL ELSE parent_id END AS parent_id
+FROM up QUALIFY ROW_NUMBER() OVER (PARTITION BY category_id ORDER BY steps DESC) = 1
+"""
