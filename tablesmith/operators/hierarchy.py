@@ -109,35 +109,40 @@ def closure(adj: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``(ancestor, descendant, depth)`` for every node whose chain ends and every node on
     that chain; ``excluded`` lists the nodes whose chain runs into a cycle.
 
-    The closure is built top-down from the chain ends, level by level. Level k holds
-    the closure rows of the nodes k links below a chain end; the rows of a new level are the parent's rows one link longer, plus the node's self pair. The
-    work is the size of the closure, and no start set needs to be computed first.
+    Each round doubles the length of the known paths: a longest path is continued by every
+    path that begins where it ends. Chains of up to 2**k links thus take k rounds. Nodes on or
+    below a cycle are set aside first, as their paths would never end.
     """
     adj = _checkpointed(adj)
-    ends = chain_ends(adj)
-    children = _checkpointed(adj.where(F.col("parent_id").isNotNull()).select(
-        F.col("parent_id").alias("_p"), F.col("id").alias("_c")
-    ))
-    level = _checkpointed(ends.select(F.col("id").alias("ancestor"), F.col("id").alias("descendant"),
-                                      F.lit(0).alias("depth")))
-    levels = [level]
-    nodes = level.select(F.col("descendant").alias("id"))
-    bound = adj.count() + 1
-    for _ in range(bound):
-        kids = children.join(nodes.select(F.col("id").alias("_p")), "_p", "left_semi")
-        inherited = level.join(kids, level["descendant"] == kids["_p"]).select(
-            "ancestor", F.col("_c").alias("descendant"), (F.col("depth") + 1).alias("depth")
-        )
-        own = kids.select(F.col("_c").alias("ancestor"), F.col("_c").alias("descendant"), F.lit(0).alias("depth"))
-        level = _checkpointed(inherited.unionByName(own))
-        if level.isEmpty():
+    ids = adj.select(F.col("id").alias("_pid"))
+    links = _checkpointed(adj.join(ids, F.col("parent_id") == F.col("_pid"), "left_semi").select("id", "parent_id"))
+    excluded = _never_ending(links)
+    links = links.join(excluded, "id", "left_anti")
+    longest = _checkpointed(links.select(F.col("parent_id").alias("ancestor"), F.col("id").alias("descendant"), F.lit(1).alias("depth")))
+    own = adj.join(excluded, "id", "left_anti").select(F.col("id").alias("ancestor"), F.col("id").alias("descendant"), F.lit(0).alias("depth"))
+    parts, known, length = [own, longest], longest, 1
+    while not longest.isEmpty():
+        above = known.toDF("_top", "_middle", "_more")
+        found = _checkpointed(longest.join(above, F.col("ancestor") == F.col("_middle")).select(
+            F.col("_top").alias("ancestor"), "descendant", (F.col("depth") + F.col("_more")).alias("depth")))
+        length *= 2
+        parts.append(found)
+        known, longest = known.unionByName(found), found.where(F.col("depth") == length)
+    return _consolidated(parts), excluded
+
+
+def _never_ending(links: DataFrame) -> DataFrame:
+    """The nodes (``id``) of ``links`` (``id``, ``parent_id``) whose way up runs into a cycle.
+
+    Each round replaces a node's link by the link of the node it leads to, so the distance doubles; a way
+    that is longer than there are nodes never ends.
+    """
+    jumps = links.toDF("id", "_to")
+    for _ in range(links.count().bit_length()):
+        jumps = _checkpointed(jumps.join(jumps.toDF("_at", "_next"), F.col("_to") == F.col("_at")).select("id", F.col("_next").alias("_to")))
+        if jumps.isEmpty():
             break
-        levels.append(level)
-        nodes = level.where(F.col("depth") == 0).select(F.col("descendant").alias("id"))
-    clo = _consolidated([lvl.select("ancestor", "descendant", F.col("depth").cast("int")) for lvl in levels])
-    terminating = clo.select(F.col("descendant").alias("id")).distinct()
-    excluded = adj.select("id").join(terminating, "id", "left_anti")
-    return clo, excluded
+    return jumps.select("id")
 
 
 def depths_from_roots(adj: DataFrame, clo: DataFrame) -> DataFrame:

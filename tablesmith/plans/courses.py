@@ -38,7 +38,11 @@ def enrollment_counts(enrollments: DataFrame) -> DataFrame:
 
 
 def rating_stats(reviews: DataFrame) -> DataFrame:
-    valid = reviews.dropDuplicates().where(valid_rating())
+    """Number and mean of the valid ratings per course, exact copies of a review once.
+
+    A hash stands for the columns that only tell copies apart, so comments are never shuffled.
+    """
+    valid = reviews.where(valid_rating()).select("course_id", "rating", "review_id", F.xxhash64(*reviews.columns).alias("_row")).distinct()
     return valid.groupBy("course_id").agg(F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("avg_rating"))
 
 
