@@ -1,6 +1,7 @@
 """Hierarchies in adjacency form ``(id, parent_id)`` and closure form ``(ancestor, descendant, depth)``.
 
-Recursive questions are answered by a frontier loop: each round joins the rows found in
+The closure is built by doubling path lengths, so a tree n levels deep takes about log2(n) rounds.
+Questions about few start nodes are answered by a frontier loop: each round joins the rows found in
 the previous round to their children, so the work of round k is the number of pairs at
 distance k, and the total work is the size of the answer. Every round's frontier is
 checkpointed (written to the session's checkpoint folder), so the lineage of round k
@@ -71,13 +72,6 @@ def reach_down(adj: DataFrame, starts: DataFrame, include_self: bool = True) ->
     return _consolidated(levels)
 
 
-def chain_ends(adj: DataFrame) -> DataFrame:
-    """Nodes whose parent link ends the upward chain: roots and nodes with a missing parent."""
-    ids = adj.select(F.col("id").alias("_pid"))
-    missing = adj.where(F.col("parent_id").isNotNull()).join(ids, F.col("parent_id") == F.col("_pid"), "left_anti")
-    return adj.where(F.col("parent_id").isNull()).select("id").unionByName(missing.select("id"))
-
-
 def missing_parents(adj: DataFrame) -> DataFrame:
     """Nodes whose non-NULL parent names no node."""
     ids = adj.select(F.col("id").alias("_pid"))

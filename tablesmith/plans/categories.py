@@ -1,7 +1,7 @@
 """Category tree jobs: navigation, validation, the closure table and its edits, roll-ups.
 
 The shop's categories arrive in adjacency form (``category_id``, ``parent_id``). The
-closure table is built once by a checkpointed frontier loop and then answers subtree,
+closure table is built once in checkpointed rounds and then answers subtree,
 ancestor and depth questions with one filter or join, without recursion.
 """
 

@@ -158,7 +158,7 @@ def regional_member_sales(
 ) -> DataFrame:
     """Per member of one prefecture: joined line count and sales, highest sales first.
 
-    The line count counts joined lines (not orders), as the original report does.
+    ``order_count`` counts joined lines, not orders.
     Lines are reduced per order before the member join, so a member holding a large
     share of all orders does not concentrate line rows in one task.
     """
