@@ -85,6 +85,23 @@ def test_benchmark_items_are_found_with_words_changed(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(100, 2), (101, 3)}
 
 
+def test_a_match_may_lack_the_rarest_words_of_an_item_that_is_common(spark):
+    """A third of the documents copy the item; some of the copies, and the changed one, lack six of its words."""
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(3000)]
+    item = [f"x{i}" for i in range(40)]
+    fewer = " ".join(w if i % 5 else "other" for i, w in enumerate(item[:30])) + " " + " ".join(item[30:])
+    rows = [(i, prose(rng, 50, words) + " " + (fewer if i % 9 == 0 else " ".join(item) if i % 3 == 0 else prose(rng, 40, words))) for i in range(90)]
+    found = decontamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == set(range(0, 90, 3))
+
+
+def test_short_items_are_found(spark):
+    rows = [(1, "one two three " * 20), (2, "a zorg b c d"), (3, "a zorg quib c d")]
+    found = decontamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, "zorg quib")], "item_id long, text string"))
+    assert [r.doc_id for r in found.collect()] == [3]
+
+
 def plain_tree_score(trained, text):
     """Context-tree weighting by recursion over dictionaries, for texts of words with single spaces."""
     def decisions(t):
