@@ -31,10 +31,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents in training order, as often as their source's target asks for."""
-    placed = mixing.document_positions(docs).dropDuplicates(["doc_id"])
-    copies = placed.select(F.col("doc_id").alias("_placed"), F.explode("positions").alias("_position"))
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_placed"]))
-    return joined.orderBy("_position", "_placed").select(*[docs[c] for c in docs.columns])
+    rows = tables.numbered(docs)
+    placed = mixing.document_positions(rows, kept=("_row",))
+    copies = placed.select("_row", F.explode("positions").alias("_position"))
+    return rows.join(copies, "_row").orderBy("_position", "doc_id", "_row").select(*docs.columns)
 
 
 def token_records(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

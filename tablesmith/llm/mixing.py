@@ -32,7 +32,7 @@ def source_targets(sources: DataFrame, most_repeats: int = MOST_REPEATS) -> Data
     return sources.withColumn("target", F.least(cap.cast("double"), F.col("weight") * F.lit(level)))
 
 
-def curriculum(docs: DataFrame, sources: DataFrame, rows_per_cell: int = 20_000) -> DataFrame:
+def curriculum(docs: DataFrame, sources: DataFrame, rows_per_cell: int = 20_000, kept: tuple[str, ...] = ()) -> DataFrame:
     """Training positions for ``docs`` (``doc_id``, ``source``, ``size``), by source schedules.
 
     ``sources`` holds ``source``, ``source_size``, ``source_rows``, ``target`` and
@@ -40,13 +40,13 @@ def curriculum(docs: DataFrame, sources: DataFrame, rows_per_cell: int = 20_000)
     fixed random order, again from its start if the target asks for more than it has, until its
     target is met to within half a document. The words read before a copy are the demand at which it
     is due; inverting the integral of the source's schedule at that demand gives the copy's position,
-    from 0 to 1. Returns one row per document with ``positions``, an ascending array that
+    from 0 to 1. Returns one row per document with the columns ``kept`` and ``positions``, an ascending array that
     is empty where the mix leaves the document out. NULL is a source like any other; documents
     without words take none of the demand and appear as often as their neighbours in the order.
     A large source is cut into cells of about ``rows_per_cell`` documents whose totals
     are added up first, so no source is ordered by a single task.
     """
-    rows = docs.select("doc_id", "source", "size", F.xxhash64("doc_id", "size", "source").alias("_order"))
+    rows = docs.select("doc_id", "source", "size", *kept, F.xxhash64("doc_id", "size", "source").alias("_order"))
     known = sources.select(F.col("source").alias("_source"), "source_size", "source_rows", "target", "phases")
     cut = rows.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     cut = cut.withColumn("_cell", F.pmod(F.shiftright("_order", 8), F.ceil(F.col("source_rows") / rows_per_cell)))
@@ -56,14 +56,14 @@ def curriculum(docs: DataFrame, sources: DataFrame, rows_per_cell: int = 20_000)
         F.col("source").alias("_source"), F.col("_cell").alias("_at"), F.coalesce(F.sum("_words").over(before), F.lit(0)).alias("_start")
     )
     placed = cut.join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_cell") == F.col("_at")))
-    inside = Window.partitionBy("source", "_cell").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy("source", "_cell").orderBy("_order", "doc_id", *kept).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     middle = F.col("_start") + F.sum("size").over(inside) - F.col("size") / 2
     due = F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1)), lambda turn: F.col("_middle") + turn * F.col("source_size")),
         lambda words: words < F.col("target"),
     )
     return placed.withColumn("_middle", middle).select(
-        "doc_id", "source", "size", "source_size", "target", F.transform(due, lambda words: _when_due(words / F.col("target"))).alias("positions")
+        "doc_id", "source", "size", *kept, "source_size", "target", F.transform(due, lambda words: _when_due(words / F.col("target"))).alias("positions")
     )
 
 
@@ -95,11 +95,11 @@ def rotating_sources(docs: DataFrame) -> DataFrame:
     return weighed.select("source", "source_size", "source_rows", (F.col("_place") + 1).alias("weight"), phases.alias("phases"))
 
 
-def document_positions(docs: DataFrame) -> DataFrame:
-    """The mix of ``docs`` (``doc_id``, ``source``, ``text``) under :func:`rotating_sources`."""
-    sized = tables.stored(docs.select("doc_id", "source", word_count().alias("size")), "word-counts")
+def document_positions(docs: DataFrame, kept: tuple[str, ...] = ()) -> DataFrame:
+    """The mix of ``docs`` (``doc_id``, ``source``, ``text``) under :func:`rotating_sources`, with the columns ``kept``."""
+    sized = tables.stored(docs.select("doc_id", "source", *kept, word_count().alias("size")), "word-counts")
     sources = tables.stored(rotating_sources(sized), "sources")
-    return curriculum(sized, source_targets(sources))
+    return curriculum(sized, source_targets(sources), kept=kept)
 
 
 def document_mix_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df``, stored, with a number of its own for each row in ``_row``."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tablesmith-llm/{name}-{uuid.uuid4().hex}"
 
