@@ -18,15 +18,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id; rows that share an id stay together."""
-    kept = neardup.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    """Of each group of near-duplicates the row with the smallest id; a missing id counts as smallest."""
+    rows = tables.numbered(docs)
+    groups = neardup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    least = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("kept"))
+    return rows.join(least.select("kept._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without a benchmark item; one without an id can't be matched and stays."""
-    found = decontamination.leaks(docs, tables.read(spark, folder, "benchmark")).select(F.col("doc_id").alias("_leaking")).distinct()
-    return docs.join(found, docs["doc_id"] == found["_leaking"], "left_anti")
+    """The documents without a benchmark item."""
+    return decontamination.clean(docs, tables.read(spark, folder, "benchmark"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -22,3 +22,20 @@ def test_the_mix_places_each_row_by_itself(spark):
         taken[r.source] += len(r.text.split())
     targets = {r.source: r.target for r in mixing.document_positions(docs).select("source", "target").distinct().collect()}
     assert all(abs(taken[s] - targets[s]) <= 40 for s in "abc")
+
+
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(2)
+    same, other, third = prose(rng, 60), prose(rng, 60), prose(rng, 60)
+    rows = [(None, same, "a"), (None, same, "b"), (3, same, "a"), (5, other, "a"), (5, other, "a"), (4, other + " more", "a"), (5, third, "a"), (None, prose(rng, 60), "a")]
+    found = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert Counter((r.doc_id, r.text) for r in found) == Counter([(None, same), (4, other + " more"), (5, third), (None, rows[-1][1])])
+
+
+def test_a_document_without_an_id_is_cleared_of_benchmark_items(spark, scratch_dir):
+    rng = random.Random(3)
+    item = prose(rng, 40)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(None, prose(rng, 50) + " " + item, "a"), (7, item, "a"), (7, prose(rng, 90), "a"), (None, prose(rng, 90), None), (8, None, "a")]
+    found = corpus_pipeline.without_benchmark(spark, spark.createDataFrame(rows, SCHEMA), scratch_dir).collect()
+    assert {tuple(r) for r in found} == set(rows[2:])
