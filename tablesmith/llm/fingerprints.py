@@ -10,20 +10,31 @@ from tablesmith.llm.ranges import LOWEST, range_of, splitters
 
 #: Units in a k-mer and in its inner substrings; positions are compared in steps of so many units.
 K, INNER, STEP = 8, 2, 64
-#: Texts under so many characters are read by character, longer ones by word.
+#: Texts under so many characters are read by character too, and compared so with each other.
 SHORT = 400
+SPACES = r"[\x20\x09-\x0D]+"
 
 
 def anchors(text: Column) -> Column:
-    """The closed syncmers of a text: ``array<long>`` of a 32-bit hash and the place where it stands.
+    """The closed syncmers of a text, each a long of a 32-bit hash and the place where it stands.
 
     A k-mer of eight words is kept if the smallest of its inner two-word substrings is its
     first or its last, which depends on these eight words alone: an edit elsewhere never changes the
-    choice. A short text is read by characters in place of words. The low 31 bits hold the
+    choice. A short text is read by characters in place of words. A struct of ``short``, the anchors ``own``, and ``words``:
+    the anchors by word of a short text, for comparison with a longer one, else NULL. The low 31 bits hold the
     position in steps of 64 units. A text of one to seven units is one anchor as a whole;
     an empty text, or NULL, has none.
     """
-    units = F.split(text, F.when(F.char_length(text) < SHORT, F.lit("")).otherwise(F.lit(r"[\x20\x09-\x0D]+")))
+
+    def both_kinds(t):
+        short = F.coalesce(F.char_length(t) < SHORT, F.lit(True))
+        own = _syncmers(F.split(t, F.when(short, F.lit("")).otherwise(F.lit(SPACES))))
+        return F.struct(short.alias("short"), own.alias("own"), F.when(short, _syncmers(F.split(t, F.lit(SPACES)))).alias("words"))
+
+    return F.transform(F.array(text), both_kinds)[0]
+
+
+def _syncmers(units: Column) -> Column:
     hashes = F.transform(F.filter(F.coalesce(units, F.array().cast("array<string>")), lambda w: w != ""), lambda w: F.xxhash64(w))
 
     def of_hashes(h):
@@ -51,14 +62,23 @@ def likeness(a: Column, b: Column) -> Column:
 
     1 for equal fingerprints, two empty ones included; 0 if only one is empty.
     """
+
+    def chosen(pair):
+        same_kind = pair[0]["short"] == pair[1]["short"]
+        return _likeness(*[F.when(same_kind, x["own"]).otherwise(F.coalesce(x["words"], x["own"])) for x in (pair[0], pair[1])])
+
+    return F.transform(F.array(F.array(a, b)), chosen)[0]
+
+
+def _likeness(a: Column, b: Column) -> Column:
     near = F.flatten(F.transform(b, lambda x: F.array(x - 1, x, x + 1)))
     common = F.least(F.size(F.array_intersect(a, near)), F.size(b))
     return F.when(a == b, F.lit(1.0)).otherwise(F.coalesce(F.try_divide(2.0 * common, F.size(a) + F.size(b)), F.lit(0.0)))
 
 
-def as_text(anchor_list: Column) -> Column:
+def as_text(found: Column) -> Column:
     """The fingerprint as text: eight hex digits per anchor, in the order of the document."""
-    return F.array_join(F.transform(anchor_list, lambda x: F.lpad(F.lower(F.hex(F.shiftrightunsigned(x, 31))), 8, "0")), "")
+    return F.array_join(F.transform(found["own"], lambda x: F.lpad(F.lower(F.hex(F.shiftrightunsigned(x, 31))), 8, "0")), "")
 
 
 def with_next(docs: DataFrame, bytes_per_range: int = 8_000_000) -> DataFrame:

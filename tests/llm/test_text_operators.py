@@ -74,6 +74,14 @@ def test_equal_texts_have_equal_fingerprints_and_edits_are_near(spark):
     assert same == 1 and 0.9 < edited < 1 and other < 0.05
 
 
+def test_texts_on_either_side_of_the_short_length_are_compared(spark):
+    text = prose(random.Random(12), 200, [f"w{i}" for i in range(2000)])
+    rows = spark.createDataFrame([(text[:395], text[:405], text[:600])], "a string, b string, c string")
+    a, b, c = (fingerprints.anchors(F.col(x)) for x in "abc")
+    near, part = rows.select(fingerprints.likeness(a, b), fingerprints.likeness(c, a)).first()
+    assert near > 0.8 and part > 0.5
+
+
 def test_benchmark_items_are_found_with_words_changed(spark):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(3000)]
