@@ -38,6 +38,11 @@ def squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", d, d)
 
 
+def access_trees(books: np.ndarray) -> list[Node]:
+    """A tree for each codebook; none if they have no entries."""
+    return [access_tree(book) for book in books if len(book)]
+
+
 def access_tree(entries: np.ndarray, members: list[int] | None = None, degree: int = 4) -> Node:
     """The tree over ``entries`` (whole numbers, one row each). Split points lie far from each other; every other entry goes under the nearest."""
     members = list(range(len(entries))) if members is None else members
@@ -123,9 +128,9 @@ def learn(rows: DataFrame, parts: int = 8, entries: int = 16, rounds: int = 6) -
 
 def _adder(books: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = [access_tree(book) for book in books]
+        trees = access_trees(books)
         counts, totals = np.zeros(books.shape[:2], np.int64), np.zeros_like(books)
-        for batch in batches:
+        for batch in filter(len, batches):
             for part, points in enumerate(_parts(batch.column(0), len(books))):
                 number, _ = nearest_entries(trees[part], books[part], points)
                 counts[part] += np.bincount(number, minlength=books.shape[1])
@@ -142,8 +147,8 @@ def encoded(rows: DataFrame, books: np.ndarray) -> DataFrame:
     names = [c for c in rows.columns if c not in ("embedding", "code", "error")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = [access_tree(book) for book in books]
-        for batch in batches:
+        trees = access_trees(books)
+        for batch in filter(len, batches):
             found = [nearest_entries(trees[part], books[part], points) for part, points in enumerate(_parts(batch.column("embedding"), len(books)))]
             numbers = np.stack([number for number, _ in found], 1).astype(np.uint8)
             codes = [row.tobytes().hex() for row in numbers]
