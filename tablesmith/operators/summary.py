@@ -1,8 +1,8 @@
-"""Summary tables and their upkeep.
+"""Change feeds merged into order lines, and summaries kept current by differences.
 
-Distinct counts do not add up across groups, so a summary is never patched by deltas:
-the groups touched by a change (through the old or the new value of a changed line)
-are recomputed, and every other group keeps its stored row.
+A summary counts each order once in a group, so it adds up over orders though not over
+lines. For the orders that a change touches, their old share of every group is
+subtracted and their new share added; no other order is read again.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesmith.functions.expressions import exact_sum
 
 LINE_COLUMNS = ["line_id", "order_id", "line_no", "product_id", "quantity", "unit_price"]
 CHANGE_VALUES = ["op", "order_id", "line_no", "product_id", "quantity", "unit_price"]
@@ -43,15 +44,6 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return _winners(first_delivery(changes))
 
 
-def merge_latest(previous: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    """Winning changes after adding ``fresh`` changes (never seen before, one row per
-    change_id) to an earlier set of winners."""
-    cols = ["line_id", "changed_at", "change_id", *CHANGE_VALUES]
-    if previous is None:
-        return _winners(fresh.select(*cols))
-    return _winners(previous.select(*cols).unionByName(fresh.select(*cols)))
-
-
 def apply_changes(lines: DataFrame, winners: DataFrame, distinct: bool = False) -> DataFrame:
     """Lines after the winning changes: deletes remove, inserts and updates upsert.
 
@@ -65,59 +57,50 @@ def apply_changes(lines: DataFrame, winners: DataFrame, distinct: bool = False)
     return kept.unionByName(upserts)
 
 
-# ------------------------------------------------- upkeep through per-order partial rows
-#
-# A summary of distinct-order counts is kept with a table of partial rows, one per
-# (year_month, category_name, order_id) with that order's sales in the group. A change
-# to some lines touches a few orders; only those orders' partial rows are recomputed,
-# and only the groups they fall in (before or after) are re-aggregated.
+# ------------------------------------------------------------- upkeep by differences
 
 GROUP = ["year_month", "category_name"]
 
 
-def touched_orders(base: DataFrame, previous: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    """Orders holding an old or a new value of a line named by ``fresh`` changes.
+def orders_of_lines(ids: DataFrame, lines: DataFrame, *winners: DataFrame) -> DataFrame:
+    """Orders (``order_id``) that hold one of the lines ``ids`` in ``lines`` or by one of the winning changes."""
+    found = [rows.join(ids, "line_id", "left_semi").select("order_id") for rows in (lines, *winners)]
+    out = found[0]
+    for rows in found[1:]:
+        out = out.unionByName(rows)
+    return out.distinct()
+
+
+def lines_of_orders_after(orders: DataFrame, lines: DataFrame, winners: DataFrame) -> DataFrame:
+    """The lines of ``orders`` as they stand after ``winners``; lines of other orders are dropped before any shuffle."""
+    own = lines.select(*LINE_COLUMNS).join(orders, "order_id", "left_semi")
+    return apply_changes(own, winners).join(orders, "order_id", "left_semi").select(*LINE_COLUMNS)
+
+
+def shares(partials: DataFrame, sign: int = 1) -> DataFrame:
+    """What orders (``GROUP``, ``order_id``, ``amount``) add to each group, or take away with ``sign`` -1.
 
-    Old values come from the base lines and the earlier winning changes; taking both
-    can only add orders, whose partial rows are then recomputed unchanged.
+    ``priced_orders`` counts the orders with a known amount, so that a total can become unknown again.
     """
-    ids = fresh.select("line_id").distinct()
-    old = base.join(ids, "line_id", "left_semi").select("order_id")
-    if previous is not None:
-        old = old.unionByName(
-            previous.join(ids, "line_id", "left_semi").where(F.col("op") != "delete").select("order_id"))
-    return old.unionByName(fresh.select("order_id")).distinct()
-
-
-def renew_partials(
-    base: DataFrame,
-    winners: DataFrame,
-    touched: DataFrame,
-    partials: DataFrame,
-    orders: DataFrame,
-    products: DataFrame,
-    categories: DataFrame,
-    partials_of,
-) -> tuple[DataFrame, DataFrame]:
-    """``(new_partials, groups)``: the partial table with the touched orders' rows
-    recomputed from their current lines, and the groups those orders fall in before or
-    after. ``base`` holds the lines before any change, exact copies once."""
-    current = apply_changes(base.join(touched, "order_id", "left_semi"), winners, distinct=True)
-    current = current.join(touched, "order_id", "left_semi").select(*LINE_COLUMNS)
-    renewed = partials_of(current, orders.join(touched, "order_id", "left_semi"), products, categories)
-    old_rows = partials.join(touched, "order_id", "left_semi")
-    kept = partials.join(touched, "order_id", "left_anti").select(*partials.columns)
-    new_partials = kept.unionByName(renewed.select(*partials.columns))
-    groups = old_rows.select(*GROUP).unionByName(renewed.select(*GROUP)).distinct()
-    return new_partials, groups
-
-
-def regroup(summary: DataFrame, partials: DataFrame, groups: DataFrame, summarize) -> DataFrame:
-    """The summary with ``groups`` re-aggregated from ``partials``; other rows kept.
-    A group left without partial rows disappears."""
-    fresh = summarize(partials.join(groups, GROUP, "left_semi"))
-    kept = summary.join(groups, GROUP, "left_anti").select(*summary.columns)
-    return kept.unionByName(fresh.select(*summary.columns))
+    return partials.groupBy(*GROUP).agg(
+        exact_sum(F.coalesce("amount", F.lit(0)) * sign).alias("sales"),
+        (F.count(F.lit(1)) * sign).alias("order_count"),
+        (F.count("amount") * sign).alias("priced_orders"),
+    )
+
+
+def add_up(*parts: DataFrame) -> DataFrame:
+    """One row per group from several sets of :func:`shares`; a group left without orders disappears."""
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    totals = [exact_sum("sales").alias("sales"), *[F.sum(c).alias(c) for c in ("order_count", "priced_orders")]]
+    return rows.groupBy(*GROUP).agg(*totals).where("order_count <> 0")
+
+
+def summary_report(totals: DataFrame) -> DataFrame:
+    """The summary that readers see; sales are NULL where no order of the group has a known amount."""
+    return totals.select(*GROUP, F.when(F.col("priced_orders") > 0, F.col("sales")).alias("total_sales"), "order_count")
 
 
 def drift(stored: DataFrame, current: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -4,18 +4,51 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablesmith.operators.summary import shares, summary_report
+from tablesmith.plans.shop import order_partials
+from tablesmith.plans.summaries import MONTHLY_SUMMARY_REFRESH_SQL, refreshed_totals
 from tablesmith.session import job_dir
+from tablesmith.sources import store
+from tablesmith.sources.tables import read_tables
 from tablesmith.streaming.orders_ingest import ingest_orders
+from tablesmith.streaming.summary_stream import maintain_summary
+
+
+def as_stream(folder: str, table: str) -> str:
+    """A pattern for the file of ``table``: a stream reads a folder or what a pattern matches, and the table can be either."""
+    return f"{folder}/{table}.parque[t]"
 
 
 def orders_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the order file into a de-duplicated orders table and return the table."""
     out = job_dir(spark, "orders_stream_ingest", folder)
-    # a pattern, because a stream reads either a folder or what a pattern matches, and the table can be one file or a folder
-    ingest_orders(spark, f"{folder}/shop_orders.parque[t]", f"{out}/orders", f"{out}/checkpoint").awaitTermination()
+    ingest_orders(spark, as_stream(folder, "shop_orders"), f"{out}/orders", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/orders")
 
 
+def stream_summary(spark: SparkSession, folder: str, feed: str, out: str) -> DataFrame:
+    """Bring the monthly summary under ``out`` up to date with the change files in ``feed`` and return it.
+
+    Called again after more files have arrived, it takes in only those. The raw lines in
+    ``folder`` are those before any change and stay as they are.
+    """
+    lines, *parents = read_tables(spark, folder, "shop_order_lines", "shop_orders", "shop_products", "shop_categories")
+
+    def refresh(totals, before, after, ids):
+        return refreshed_totals(totals, lines, before, after, ids, tuple(parents))
+
+    first = shares(order_partials(lines, *parents))
+    maintain_summary(spark, feed, f"{out}/state", f"{out}/checkpoint", first, refresh).awaitTermination()
+    return summary_report(store.read_current(spark, f"{out}/state/totals"))
+
+
+def monthly_summary_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the line change feed as a stream and return the summary kept current by it."""
+    return stream_summary(spark, folder, as_stream(folder, "line_changes"), job_dir(spark, "monthly_summary_stream", folder))
+
+
 ORDERS_STREAM_INGEST_SQL = """
 SELECT DISTINCT order_id, member_id, order_date, status, total_amount, created_at FROM shop_orders
 """
+
+MONTHLY_SUMMARY_STREAM_SQL = MONTHLY_SUMMARY_REFRESH_SQL

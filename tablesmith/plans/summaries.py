@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 
 from tablesmith.operators.summary import (
     GROUP,
-    LINE_COLUMNS,
+    add_up,
     apply_changes,
     drift,
-    first_delivery,
     latest_changes,
-    merge_latest,
-    regroup,
-    renew_partials,
-    touched_orders,
+    lines_of_orders_after,
+    orders_of_lines,
+    shares,
+    summary_report,
 )
-from tablesmith.plans.shop import monthly_category_sales, order_partials, summary_from_partials
+from tablesmith.plans.shop import monthly_category_sales, order_partials
 from tablesmith.session import job_dir
 from tablesmith.sources import store
 from tablesmith.sources.tables import read_table
@@ -59,23 +58,33 @@ def line_changes_apply_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def refreshed_totals(
+    totals: DataFrame, lines: DataFrame, before: DataFrame, after: DataFrame, ids: DataFrame, parents: tuple[DataFrame, DataFrame, DataFrame]
+) -> DataFrame:
+    """``totals`` brought from the lines after the winning changes ``before`` to those after ``after``.
+
+    ``lines`` are the lines without any change, ``ids`` the lines whose winning change may differ, and ``parents``
+    the orders, products and categories. Only orders that hold or held such a line are read.
+    """
+    touched = orders_of_lines(ids, lines, before, after)
+    orders, products, categories = parents
+    own = orders.join(touched, "order_id", "left_semi")
+
+    def share(winners: DataFrame, sign: int) -> DataFrame:
+        return shares(order_partials(lines_of_orders_after(touched, lines, winners), own, products, categories), sign)
+
+    return add_up(totals, share(before, -1), share(after, 1))
+
+
 def monthly_summary_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the summary (with its per-order partial rows) before the changes, then
-    recompute only the orders the change feed touches and the groups they fall in."""
+    """Store the summary as it was before the change feed, then add the difference that the feed makes."""
     out = job_dir(spark, "monthly_summary_refresh", folder)
-    lines, changes, orders, products, categories = [read_table(spark, folder, n) for n in (
+    lines, changes, *parents = [read_table(spark, folder, n) for n in (
         "shop_order_lines", "line_changes", "shop_orders", "shop_products", "shop_categories")]
-    base = spark.read.parquet(store.publish(lines.select(*LINE_COLUMNS).dropDuplicates(), f"{out}/base_lines"))
-    partials = spark.read.parquet(store.publish(order_partials(base, orders, products, categories),
-                                                f"{out}/partials"))
-    summary = spark.read.parquet(store.publish(summary_from_partials(partials), f"{out}/summary"))
-    fresh = first_delivery(changes)
-    winners = spark.read.parquet(store.publish(merge_latest(None, fresh), f"{out}/winning_changes"))
-    touched = touched_orders(base, None, fresh)
-    renewed, groups = renew_partials(base, winners, touched, partials, orders, products, categories, order_partials)
-    new_partials = spark.read.parquet(store.publish(renewed, f"{out}/partials"))
-    return spark.read.parquet(store.publish(regroup(summary, new_partials, groups, summary_from_partials),
-                                            f"{out}/summary"))
+    totals = spark.read.parquet(store.publish(shares(order_partials(lines, *parents)), f"{out}/totals"))
+    winners = spark.read.parquet(store.publish(latest_changes(changes), f"{out}/winning_changes"))
+    renewed = refreshed_totals(totals, lines, winners.limit(0), winners, winners.select("line_id"), tuple(parents))
+    return summary_report(spark.read.parquet(store.publish(renewed, f"{out}/totals")))
 
 
 def monthly_summary_drift_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,27 +1,18 @@
-"""Keep the monthly category summary current as line changes arrive as a stream.
-
-Exact distinct counts cannot be kept by a streaming aggregation, so the stream keeps
-its own state as tables and updates them in ``foreachBatch``:
-
-- ``base_lines``: the lines before any change, exact copies once (written at start);
-- ``seen_changes``: the changes taken so far, one version per batch, so a change
-  delivered again in a later batch is recognised and ignored;
-- ``winners``: the winning change per line (latest ``changed_at``, then ``change_id``,
-  which does not depend on arrival order);
-- ``partials``: each order's sales per (year_month, category_name) group;
-- ``summary``: the report.
-
-A batch finds the orders its changes touch (through the old and the new value of each
-changed line), recomputes the partial rows of those orders only from their current
-lines, swaps them into the partial table, and re-aggregates only the summary groups
-those orders fall in, before or after. A late change that wins updates its month; one
-that loses changes nothing. Each partial row holds one order, so counting rows counts
-distinct orders exactly.
-
-Tables are versioned by batch id: batch ``e`` reads the versions of batch ``e - 1`` and
-writes its own, so a batch that Spark replays after a failure rewrites the same versions
-from the same inputs, or finds its summary committed and does nothing. Spark's
-checkpoint records which files each batch read, so a restart resumes with the next one.
+"""Keep a summary current as line changes arrive as a stream.
+
+The state is two tables, and a batch writes only what it brings:
+
+- ``changes``: the changes of each batch as delivered, one version per batch;
+- ``totals``: the summary, small, one version per batch.
+
+The winning change of a line follows from all changes so far whatever their order, so a
+late change that wins updates its month, one that loses changes nothing, and a change
+delivered again counts once. A batch compares the winners before and after it and passes
+the lines that may differ to ``refresh``, which adds the difference to the summary.
+
+Versions are numbered by batch. Batch ``e`` reads those before it and writes its own, so a
+batch that Spark replays after a failure writes the same again, or finds its summary
+committed and does nothing. Spark's checkpoint records which files each batch read.
 """
 
 from __future__ import annotations
@@ -30,103 +21,52 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablesmith.operators.summary import (
-    LINE_COLUMNS,
-    first_delivery,
-    merge_latest,
-    regroup,
-    renew_partials,
-    touched_orders,
-)
+from tablesmith.operators.summary import latest_changes
 from tablesmith.sources import store
 from tablesmith.sources.tables import SPECS
 
+#: (totals, winning changes before, after, ids of the lines that may differ) -> totals
+Refresh = Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]
 
-def _latest_at_most(spark: SparkSession, table: str, version: int) -> DataFrame | None:
-    found = [v for v in store.committed_versions(spark, table) if v <= version]
-    return spark.read.parquet(store.version_path(table, found[-1])) if found else None
-
-
-def _all_at_most(spark: SparkSession, table: str, version: int) -> DataFrame | None:
-    found = [store.version_path(table, v) for v in store.committed_versions(spark, table) if v <= version]
-    return spark.read.parquet(*found) if found else None
 
-
-def summary_batch_handler(
-    state: str,
-    orders: DataFrame,
-    products: DataFrame,
-    categories: DataFrame,
-    partials_of: Callable[..., DataFrame],
-    summarize: Callable[[DataFrame], DataFrame],
-) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function that updates the state under ``state``.
-
-    ``partials_of(lines, orders, products, categories)`` gives the partial rows
-    ``(year_month, category_name, order_id, amount)``; ``summarize(partials)`` the
-    summary rows.
-    """
-    tables = {n: f"{state}/{n}" for n in ("base_lines", "seen_changes", "winners", "partials", "summary")}
+def summary_batch_handler(state: str, refresh: Refresh) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function that updates the state under ``state``."""
+    changes, totals = f"{state}/changes", f"{state}/totals"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        if epoch + 2 in store.committed_versions(spark, tables["summary"]):
+        if epoch + 2 in store.committed_versions(spark, totals):
             return
-        base = store.read_current(spark, tables["base_lines"])
-        previous = _latest_at_most(spark, tables["winners"], epoch)
-        partials = _latest_at_most(spark, tables["partials"], epoch + 1)
-        summary = _latest_at_most(spark, tables["summary"], epoch + 1)
-
-        fresh = first_delivery(batch)
-        seen = _all_at_most(spark, tables["seen_changes"], epoch)
-        if seen is not None:
-            fresh = fresh.join(seen.select("change_id"), "change_id", "left_anti")
-        fresh = spark.read.parquet(store.publish(fresh, tables["seen_changes"], version=epoch + 1))
-        winners = spark.read.parquet(
-            store.publish(merge_latest(previous, fresh), tables["winners"], version=epoch + 1))
-
-        touched = touched_orders(base, previous, fresh)
-        renewed, groups = renew_partials(base, winners, touched, partials, orders, products, categories, partials_of)
-        new_partials = spark.read.parquet(store.publish(renewed, tables["partials"], version=epoch + 2))
-        store.publish(regroup(summary, new_partials, groups, summarize), tables["summary"], version=epoch + 2)
+        fresh = spark.read.parquet(store.publish(batch, changes, version=epoch + 1))
+        earlier = [store.version_path(changes, v) for v in store.committed_versions(spark, changes) if v <= epoch]
+        before = spark.read.parquet(*earlier) if earlier else fresh.limit(0)
+        both = before.unionByName(fresh)
+        # a change delivered again may name another line than at first
+        ids = both.join(fresh.select("change_id"), "change_id", "left_semi").select("line_id").distinct()
+        current = spark.read.parquet(store.version_path(totals, epoch + 1))
+        store.publish(refresh(current, latest_changes(before), latest_changes(both), ids), totals, version=epoch + 2)
 
     return handle
 
 
 def maintain_summary(
     spark: SparkSession,
-    feed_dir: str,
+    feed: str,
     state: str,
     checkpoint: str,
-    lines: DataFrame,
-    orders: DataFrame,
-    products: DataFrame,
-    categories: DataFrame,
-    partials_of: Callable[..., DataFrame],
-    summarize: Callable[[DataFrame], DataFrame],
+    first_totals: DataFrame,
+    refresh: Refresh,
     files_per_batch: int = 1,
     available_now: bool = True,
 ):
-    """Start the stream of change files in ``feed_dir``; returns the running query.
+    """Start the stream of change files in ``feed`` (a folder or a pattern); returns the running query.
 
-    At the first start the base lines, the partial rows and the summary are built from
-    ``lines`` as version 1; a restart finds them committed and keeps them.
+    ``first_totals``, the summary before any change, is stored at the first start; a restart finds it and goes on.
     """
-    base_table, partials_table, summary_table = f"{state}/base_lines", f"{state}/partials", f"{state}/summary"
-    if not store.committed_versions(spark, base_table):
-        store.publish(lines.select(*LINE_COLUMNS).dropDuplicates(), base_table, version=1)
-    if not store.committed_versions(spark, partials_table):
-        base = store.read_current(spark, base_table)
-        store.publish(partials_of(base, orders, products, categories), partials_table, version=1)
-    if not store.committed_versions(spark, summary_table):
-        store.publish(summarize(store.read_current(spark, partials_table)), summary_table, version=1)
+    if not store.committed_versions(spark, f"{state}/totals"):
+        store.publish(first_totals, f"{state}/totals", version=1)
     stream = (spark.readStream.schema(SPECS["line_changes"].schema)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(feed_dir))
-    handler = summary_batch_handler(state, orders, products, categories, partials_of, summarize)
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+              .option("maxFilesPerTrigger", files_per_batch).parquet(feed))
+    writer = stream.writeStream.foreachBatch(summary_batch_handler(state, refresh)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def current_summary(spark: SparkSession, state: str) -> DataFrame:
-    return store.read_current(spark, f"{state}/summary")
