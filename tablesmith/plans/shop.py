@@ -65,6 +65,11 @@ def sales_lines(
     else:
         o = unique_orders(orders.where(order_filter), ["order_date"])
         line_rows = lines_of_orders(lines, o)
+    return in_categories(line_rows, products, categories)
+
+
+def in_categories(line_rows: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Lines that carry their ``order_date``, with the name of their product's category and their amount."""
     prod = products.select("product_id", "category_id").where(F.col("category_id").isNotNull())
     cat = categories.select("category_id", "category_name")
     return (
@@ -114,11 +119,12 @@ def period_category_sales(
     lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame, start: str, end: str
 ) -> DataFrame:
     """Sales and distinct order count per category name for orders dated in [start, end]."""
-    per_order = (
-        sales_lines(lines, orders, products, categories, in_range("order_date", start, end))
-        .groupBy("order_id", "category_name")
-        .agg(F.sum("amount").alias("amount"))
-    )
+    return category_totals(sales_lines(lines, orders, products, categories, in_range("order_date", start, end)))
+
+
+def category_totals(sales: DataFrame) -> DataFrame:
+    """Sales and distinct order count per category name, highest sales first."""
+    per_order = sales.groupBy("order_id", "category_name").agg(F.sum("amount").alias("amount"))
     return (
         per_order.groupBy("category_name")
         .agg(exact_sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("order_count"))

@@ -105,7 +105,7 @@ def monthly_summary_drift_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------- reference SQL (DuckDB dialect)
 
-_LINES_AFTER = """
+LINES_AFTER_SQL = """
 WITH ch AS (SELECT * FROM line_changes QUALIFY ROW_NUMBER() OVER (PARTITION BY change_id ORDER BY
   batch_id NULLS FIRST, changed_at NULLS FIRST, op NULLS FIRST, line_id NULLS FIRST, order_id NULLS FIRST,
   line_no NULLS FIRST, product_id NULLS FIRST, quantity NULLS FIRST, unit_price NULLS FIRST) = 1),
@@ -116,9 +116,9 @@ merged AS (
   UNION ALL SELECT line_id, order_id, line_no, product_id, quantity, unit_price FROM w WHERE op <> 'delete')
 """
 
-LINE_CHANGES_APPLY_SQL = _LINES_AFTER + "SELECT * FROM merged"
+LINE_CHANGES_APPLY_SQL = LINES_AFTER_SQL + "SELECT * FROM merged"
 
-MONTHLY_SUMMARY_REFRESH_SQL = _LINES_AFTER + """
+MONTHLY_SUMMARY_REFRESH_SQL = LINES_AFTER_SQL + """
 , o AS (SELECT DISTINCT * FROM shop_orders)
 SELECT strftime(o.order_date, '%Y-%m') AS year_month, c.category_name,
        CAST(SUM(l.quantity * l.unit_price) AS DECIMAL(31,0)) AS total_sales,
@@ -142,7 +142,7 @@ GROUP BY 1, 2
 
 MONTHLY_SUMMARY_READ_SQL = MONTHLY_SUMMARY_BUILD_SQL + "ORDER BY year_month, total_sales DESC"
 
-MONTHLY_SUMMARY_DRIFT_SQL = _LINES_AFTER + """
+MONTHLY_SUMMARY_DRIFT_SQL = LINES_AFTER_SQL + """
 , o AS (SELECT DISTINCT * FROM shop_orders),
 l0 AS (SELECT DISTINCT * FROM shop_order_lines),
 before AS (
