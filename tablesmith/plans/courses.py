@@ -16,7 +16,7 @@ from tablesmith.operators.constraints import code_violations, predicate_violatio
 from tablesmith.operators.keys import assign_serial, extend_key_map, fixed_width_codes
 from tablesmith.operators.repair import list_to_bridge, merge_shards, split_column
 from tablesmith.session import job_dir
-from tablesmith.sources import store
+from tablesmith.sources import releases, store
 from tablesmith.sources.store import publish
 from tablesmith.sources.tables import SPECS, read_table
 
@@ -142,14 +142,18 @@ def enrollment_validated_append_job(spark: SparkSession, folder: str) -> DataFra
     Returns the violations; when there are none the batch has been appended.
     """
     enrollments, courses = _read(spark, folder, "enrollments", "courses")
-    table = f"{job_dir(spark, 'enrollment_validated_append', folder)}/enrollments"
-    base = store.publish(unique_enrollments(enrollments.where(F.col("shard_year") == 2024)), table)
-    stored = spark.read.parquet(base)
-    batch = unique_enrollments(enrollments.where(F.col("shard_year") == 2025))
-    violations = enrollment_batch_violations(batch, stored, courses)
-    report = spark.read.parquet(store.publish(violations, f"{table}_violations"))
+    root = job_dir(spark, "enrollment_validated_append", folder)
+    releases.publish_together(root, {"enrollments": unique_enrollments(enrollments.where(F.col("shard_year") == 2024))})
+    return append_if_valid(unique_enrollments(enrollments.where(F.col("shard_year") == 2025)), courses, root)
+
+
+def append_if_valid(batch: DataFrame, courses: DataFrame, root: str) -> DataFrame:
+    """Add ``batch`` to the enrollments stored under ``root`` if it passes every check; return what it violates."""
+    spark = batch.sparkSession
+    violations = enrollment_batch_violations(batch, releases.read(spark, root, "enrollments"), courses)
+    report = releases.publish_together(root, {"violations": violations})["violations"]
     if report.isEmpty():
-        store.publish(stored.unionByName(batch), table)
+        releases.make_current(spark, root, {"enrollments": releases.append(batch, root, "enrollments")})
     return report
 
 

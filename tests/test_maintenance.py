@@ -8,7 +8,7 @@ from tablesmith.operators import hierarchy as H
 from tablesmith.plans import maintenance
 from tablesmith.plans.shop import order_total_drift
 from tablesmith.session import job_dir
-from tablesmith.sources import store
+from tablesmith.sources import releases, store
 from tablesmith.sources.tables import read_table
 
 
@@ -44,7 +44,7 @@ def test_members_with_one_address_are_folded_into_the_earliest(spark):
 def test_folded_members_own_no_orders(spark, odd):
     folded = maintenance.fold_double_members_job(spark, odd)
     out = job_dir(spark, "fold_double_members", odd)
-    orders, members = (store.read_current(spark, f"{out}/{t}") for t in ("shop_orders", "shop_members"))
+    orders, members = (releases.read(spark, out, t) for t in ("shop_orders", "shop_members"))
     assert orders.count() == read_table(spark, odd, "shop_orders").distinct().count()
     assert orders.join(folded, "member_id", "left_semi").isEmpty() and maintenance.double_members(members).isEmpty()
 

@@ -45,7 +45,7 @@ def test_only_touched_months_are_rewritten(spark, scratch_dir):
     assert set(sales_store.apply_feed(feed, orders, scratch_dir)) == {"2024-01", "2024-03", None}
     after = folders()
     assert set(before) == {"2024-01", "2024-02", "2024-03", "2024-04", None} and set(after) == {"2024-02", "2024-03", "2024-04"}
-    assert [m for m in after if after[m] == before[m]] == ["2024-02", "2024-04"]
+    assert sorted(m for m in after if after[m] == before[m]) == ["2024-02", "2024-04"]
     again = releases.read(spark, scratch_dir, "sales_lines").collect()
     sales_store.apply_feed(feed, orders, scratch_dir)
     assert sorted(releases.read(spark, scratch_dir, "sales_lines").collect()) == sorted(again)

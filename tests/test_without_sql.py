@@ -183,10 +183,10 @@ def test_stacked_and_flat_department_summaries_agree(spark, odd):
 
 def test_shop_load_rerun_replaces(spark, small):
     from tablesmith.session import job_dir
-    from tablesmith.sources import store
+    from tablesmith.sources import releases
     first = validation.shop_load_job(spark, small).count()
     second = validation.shop_load_job(spark, small).count()
     out = job_dir(spark, "shop_load", small)
-    lines = store.read_current(spark, f"{out}/shop_order_lines")
+    lines = releases.read(spark, out, "shop_order_lines")
     assert first == second
     assert lines.count() == lines.select("line_id").distinct().count()

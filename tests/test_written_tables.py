@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablesmith.operators.profile import list_columns, selectivity, statistics_estimate
 from tablesmith.plans import categories, staff, streams
 from tablesmith.session import job_dir
-from tablesmith.sources import store
+from tablesmith.sources import releases, store
 from tablesmith.sources.tables import read_table
 
 
@@ -22,7 +22,7 @@ def test_category_edits_keep_all_columns(spark, small, name):
 
 def test_remapped_staff_keeps_all_columns(spark, small):
     staff.remap_dept_codes_job(spark, small)
-    written = store.read_current(spark, f"{job_dir(spark, 'remap_dept_codes', small)}/staff")
+    written = releases.read(spark, job_dir(spark, "remap_dept_codes", small), "staff")
     before = read_table(spark, small, "staff")
     assert written.columns == before.columns
     assert written.select("emp_code", "salary", "manager_code").exceptAll(before.select("emp_code", "salary", "manager_code")).isEmpty()
