@@ -2,14 +2,16 @@
 
 X -> A holds exactly when the number of distinct X values equals the number of
 distinct (X, A) values. Columns are wrapped in a struct so that NULL counts as an
-ordinary value (NULL equals NULL). All candidate sets are counted in one aggregation
-over the de-duplicated projection, instead of one job per set.
+ordinary value (NULL equals NULL). The search goes from small column sets to large ones. A
+few thousand rows refute most candidates; only the others are counted on all rows, those
+of one size in one aggregation, and nothing beyond a known key or determinant is looked at.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,36 +55,53 @@ def distinct_counts(df: DataFrame, sets: list[tuple[str, ...]]) -> dict[tuple[st
     return {s: counts.get(gid(s), 0) for s in sets}
 
 
-def discover_fds(df: DataFrame, columns: list[str], max_lhs: int = 2) -> list[tuple[list[str], str]]:
-    """Minimal FDs X -> A with 1 <= |X| <= ``max_lhs`` that hold exactly in ``df``.
+class Sample:
+    """Some rows of a table, to refute candidates that need not be counted on all rows."""
 
-    Column sets are counted level by level: every set of up to ``max_lhs + 1`` columns is
-    needed once, so the whole search costs one aggregation.
-    """
-    sets = [s for k in range(1, max_lhs + 2) for s in combinations(sorted(columns), k)]
-    d = distinct_counts(df, sets)
+    def __init__(self, df: DataFrame, columns: list[str], rows: int = 5000):
+        found = df.select(*columns).limit(rows).collect()
+        self.rows = len(found)
+        self.codes = {}
+        for i, c in enumerate(columns):
+            known: dict = {}
+            self.codes[c] = np.array([known.setdefault(r[i], len(known)) for r in found], np.int64)
+
+    def distinct(self, columns: tuple[str, ...]) -> int:
+        """Distinct values of a column set among the rows; NULL is a value."""
+        codes = np.zeros(self.rows, np.int64)
+        for c in columns:
+            codes = np.unique(codes * (self.rows + 1) + self.codes[c], return_inverse=True)[1]
+        return int(codes.max()) + 1 if self.rows else 0
+
+
+def discover_fds(df: DataFrame, columns: list[str], max_lhs: int = 2) -> list[tuple[list[str], str]]:
+    """Minimal FDs X -> A with 1 <= |X| <= ``max_lhs`` that hold exactly in ``df``."""
+    sample = Sample(df, columns)
     found: list[tuple[tuple[str, ...], str]] = []
-    for rhs in columns:
-        others = [c for c in sorted(columns) if c != rhs]
-        for k in range(1, max_lhs + 1):
-            for lhs in combinations(others, k):
-                if any(set(prev) < set(lhs) for prev, r in found if r == rhs):
-                    continue
-                if d[tuple(sorted(lhs))] == d[tuple(sorted(lhs + (rhs,)))]:
-                    found.append((lhs, rhs))
-    return [(sorted(lhs), rhs) for lhs, rhs in found]
+    for k in range(1, max_lhs + 1):
+        open_ = []
+        for lhs in combinations(sorted(columns), k):
+            own = sample.distinct(lhs)
+            for rhs in columns:
+                minimal = rhs not in lhs and not any(set(left) < set(lhs) for left, r in found if r == rhs)
+                if minimal and own == sample.distinct((*lhs, rhs)):
+                    open_.append((lhs, rhs))
+        sets = {s for lhs, rhs in open_ for s in (lhs, tuple(sorted((*lhs, rhs))))}
+        counts = distinct_counts(df, sorted(sets)) if sets else {}
+        found += [(lhs, rhs) for lhs, rhs in open_ if counts[lhs] == counts[tuple(sorted((*lhs, rhs)))]]
+    return [(list(lhs), rhs) for lhs, rhs in found]
 
 
 def discover_keys(df: DataFrame, columns: list[str], max_size: int = 3) -> list[list[str]]:
     """Minimal column sets of up to ``max_size`` columns that identify every row of ``df``."""
-    rows = df.count()
-    sets = [s for k in range(1, max_size + 1) for s in combinations(sorted(columns), k)]
-    d = distinct_counts(df, sets)
+    rows, sample = df.count(), Sample(df, columns)
     keys: list[tuple[str, ...]] = []
-    for s in sets:
-        if d[s] == rows and not any(set(k) < set(s) for k in keys):
-            keys.append(s)
-    return [list(k) for k in keys]
+    for k in range(1, max_size + 1):
+        open_ = [s for s in combinations(sorted(columns), k)
+                 if not any(set(key) < set(s) for key in keys) and sample.distinct(s) == sample.rows]
+        counts = distinct_counts(df, open_) if open_ else {}
+        keys += [s for s in open_ if counts[s] == rows]
+    return [list(key) for key in keys]
 
 
 def audit_fds(df: DataFrame, key: list[str], determinants: list[str]) -> DataFrame:

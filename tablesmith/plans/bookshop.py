@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablesmith.operators.decomposition import third_normal_form
 from tablesmith.operators.dependencies import audit_fds, discover_fds, discover_keys, fd_violations
 from tablesmith.operators.normalize import extract, to_1nf, widen
 from tablesmith.session import job_dir
@@ -32,14 +33,22 @@ INTENDED_FDS = [
     ("pref_code", "pref_name"),
 ]
 
-# The third-normal-form tables: name -> (key, dependent columns).
+# Those that hold among the items of an order.
+ITEM_FDS = [
+    ("book_id", "book_title"), ("book_id", "book_price"), ("book_id", "publisher_code"),
+    ("publisher_code", "publisher_name"),
+]
+
+# What the table of each key is called.
+TABLE_NAMES = {
+    ("order_no",): "orders", ("order_no", "book_id"): "lines", ("customer_no",): "customers",
+    ("pref_code",): "prefectures", ("book_id",): "books", ("publisher_code",): "publishers",
+}
+
+# The third-normal-form tables that follow from the dependencies: name -> (key, dependent columns).
 TABLES_3NF = {
-    "orders": (["order_no"], ["order_date", "customer_no"]),
-    "lines": (["order_no", "book_id"], []),
-    "customers": (["customer_no"], ["customer_name", "customer_email", "pref_code"]),
-    "prefectures": (["pref_code"], ["pref_name"]),
-    "books": (["book_id"], ["book_title", "book_price", "publisher_code"]),
-    "publishers": (["publisher_code"], ["publisher_name"]),
+    TABLE_NAMES[key]: (list(key), own)
+    for key, own in third_normal_form(["order_no", *HEADER, *LISTS.values()], [((a,), b) for a, b in INTENDED_FDS + ITEM_FDS]).items()
 }
 
 # Tables taken from the sheet itself, so that orders without books are kept; the others come from its items.
@@ -153,7 +162,7 @@ FD_VIOLATIONS_SQL = " UNION ALL ".join(
 _TRIM = "regexp_replace({}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
 
 
-def _items_sql() -> str:
+def items_sql() -> str:
     arrays = ", ".join(
         f"CASE WHEN {c} IS NULL OR {_TRIM.format(c)} = '' THEN []::VARCHAR[] "
         f"ELSE list_transform(string_split({c}, ','), lambda x: {_TRIM.format('x')}) END AS {i}"
@@ -169,13 +178,13 @@ items AS (SELECT order_no, CAST(p AS INT) AS position, {picks}, {', '.join(HEADE
 """
 
 
-BOOK_ORDERS_1NF_SQL = _items_sql() + """
+BOOK_ORDERS_1NF_SQL = items_sql() + """
 SELECT order_no, position, book_id, book_title,
        CASE WHEN regexp_matches(book_price, '^[+-]?[0-9]+$') THEN TRY_CAST(book_price AS INT) END AS book_price,
        publisher_code, publisher_name FROM items
 """
 
-BOOK_ORDERS_3NF_SQL = _items_sql() + """
+BOOK_ORDERS_3NF_SQL = items_sql() + """
 SELECT 'orders' AS table_name, COUNT(DISTINCT order_no) AS row_count FROM book_orders_raw
 UNION ALL SELECT 'lines', COUNT(*) FROM (SELECT DISTINCT order_no, book_id FROM items WHERE book_id IS NOT NULL)
 UNION ALL SELECT 'customers', COUNT(DISTINCT customer_no) FROM book_orders_raw
@@ -184,7 +193,7 @@ UNION ALL SELECT 'books', COUNT(DISTINCT book_id) FROM items
 UNION ALL SELECT 'publishers', COUNT(DISTINCT publisher_code) FROM items
 """
 
-NORMAL_FORM_AUDIT_SQL = _items_sql() + """
+NORMAL_FORM_AUDIT_SQL = items_sql() + """
 SELECT 'order_no' AS fd, 'partial' AS kind, COUNT(*) - COUNT(DISTINCT struct_pack(v := order_no)) AS repeated_rows FROM items
 UNION ALL SELECT 'customer_no', 'transitive', COUNT(*) - COUNT(DISTINCT struct_pack(v := customer_no)) FROM items
 UNION ALL SELECT 'pref_code', 'transitive', COUNT(*) - COUNT(DISTINCT struct_pack(v := pref_code)) FROM items
