@@ -61,6 +61,12 @@ def with_child_summaries(courses: DataFrame, enrollments: DataFrame, reviews: Da
     )
 
 
+def category_summaries(courses: DataFrame) -> DataFrame:
+    """``(category, enrollment_count, revenue)`` from courses that carry their ``enrollment_count``; revenue counts the price once per enrollment."""
+    return courses.groupBy("category").agg(
+        F.sum("enrollment_count").alias("enrollment_count"), F.coalesce(F.sum(F.col("enrollment_count") * F.col("price")), F.lit(0)).alias("revenue"))
+
+
 def course_listing(courses: DataFrame, enrollments: DataFrame, reviews: DataFrame) -> DataFrame:
     return with_child_summaries(courses.select("course_id", "course_name"), enrollments, reviews).select(
         "course_id", "course_name", "enrollment_count", "avg_rating")
@@ -129,11 +135,11 @@ def course_category_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def course_summary_columns_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the courses table widened by its child aggregates; return the new columns."""
+    """Write the courses table widened by its child aggregates, and the categories with theirs; return the courses' new columns."""
     courses, enrollments, reviews = _read(spark, folder, "courses", "enrollments", "course_reviews")
     wide = with_child_summaries(courses, enrollments, reviews)
-    path = publish(wide, f"{job_dir(spark, 'course_summary_columns', folder)}/courses")
-    return spark.read.parquet(path).select("course_id", "enrollment_count", "review_count", "avg_rating")
+    stored = releases.publish_together(job_dir(spark, "course_summary_columns", folder), {"courses": wide, "categories": category_summaries(wide)})
+    return stored["courses"].select("course_id", "enrollment_count", "review_count", "avg_rating")
 
 
 def enrollment_validated_append_job(spark: SparkSession, folder: str) -> DataFrame:

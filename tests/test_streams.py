@@ -3,7 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
-from tablesmith.sources.tables import SPECS
+from oracle import assert_matches
+from tablesmith.plans.streams import COURSE_SUMMARY_STREAM_SQL, stream_course_summaries
+from tablesmith.sources import releases
+from tablesmith.sources.tables import SPECS, read_tables
 from tablesmith.streaming.orders_ingest import ingest_orders
 
 
@@ -28,3 +31,15 @@ def test_ingest_keeps_each_order_once_across_restarts(spark, scratch_dir):
     rows = sorted(tuple(r) for r in spark.read.parquet(target).collect())
     assert [r[0] for r in rows] == [1, 2, 3]
     assert rows[1][3] is None and rows[2][5] == t(2023, 12, 26, 8)
+
+
+def test_course_summaries_do_not_depend_on_batches(spark, odd, scratch_dir):
+    """Deliveries overlap, so some enrollments come again in a later batch."""
+    courses, enrollments, reviews = read_tables(spark, odd, "courses", "enrollments", "course_reviews")
+    parts = [enrollments.where("enrollment_id % 3 < 2"), enrollments.where("enrollment_id % 3 > 0")]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/enrollments")
+        reviews.where(f"review_id % 2 = {i}").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/reviews")
+        result = stream_course_summaries(spark, courses, f"{scratch_dir}/enrollments", f"{scratch_dir}/reviews", f"{scratch_dir}/out")
+    assert_matches(result, odd, COURSE_SUMMARY_STREAM_SQL)
+    assert releases.read(spark, f"{scratch_dir}/out/tables", "courses").columns == [*courses.columns, "enrollment_count", "avg_rating"]
