@@ -12,6 +12,7 @@ import os
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from tablesmith.llm import arrays, tables
 
 END = 0
+#: Words whose ids a Python worker keeps.
+MOST_WORDS = 2_000_000
 INDEX = "file_number int, file string, doc_id long, byte_offset long, byte_length long, first_token long, n_tokens long"
 _HEAD, _ID = struct.Struct("<QI"), struct.Struct("<qBB")
 #: First bytes after a space that surely begin no white space, in UTF-8.
@@ -52,14 +55,58 @@ def parsed(data: bytes) -> tuple[int | None, np.ndarray]:
     return None if missing else doc_id, np.frombuffer(payload, f"<u{width}", offset=_ID.size).astype("<u4")
 
 
-def encoded(column: pa.Array, tokenizer, dtype: type) -> Iterator[np.ndarray]:
+class Words:
+    """A tokenizer and the ids of the words it has met, kept for later batches. Past :data:`MOST_WORDS` it starts anew."""
+
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.json = tokenizer_json
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self._clear()
+
+    def _clear(self) -> None:
+        self.hashes, self.begins, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, self.dtype)
+
+    def find(self, hashes: np.ndarray, texts: Callable[[np.ndarray], list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Begin in ``ids`` and number of the ids of words known by ascending ``hashes``; ``texts`` gives those at some places."""
+        if len(self.hashes) > MOST_WORDS:
+            self._clear()
+        at = np.searchsorted(self.hashes, hashes)
+        inside = at < len(self.hashes)
+        inside[inside] = self.hashes[at[inside]] == hashes[inside]
+        new = np.flatnonzero(~inside)
+        if len(new):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts(new), add_special_tokens=False)]
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            self.begins = np.insert(self.begins, at[new], len(self.ids) + np.cumsum(lengths) - lengths)
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), self.dtype, int(lengths.sum()))])
+            self.lengths = np.insert(self.lengths, at[new], lengths)
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            at = np.searchsorted(self.hashes, hashes)
+        return self.begins[at], self.lengths[at]
+
+
+_words: Words | None = None
+
+
+def words_of(tokenizer_json: str) -> Words:
+    """The words of this process for a tokenizer; a Python worker keeps them from task to task."""
+    global _words
+    if _words is None or _words.json != tokenizer_json:
+        _words = Words(tokenizer_json)
+    return _words
+
+
+def encoded(column: pa.Array, words: Words) -> Iterator[np.ndarray]:
     """Token ids of each text, with :data:`END` behind.
 
-    A byte-level tokenizer never joins bytes across the space before a word, so each distinct word
-    of the batch is encoded once and its ids are put wherever it stands.
+    A byte-level tokenizer never joins bytes across the space before a word, so each distinct word is encoded once and its
+    ids are put wherever it stands.
     """
-    pieces: dict[int, int] = {}
-    known: list[np.ndarray] = []
     for part in arrays.texts(column):
         size = len(part.data)
         cut = np.zeros(size + 1, bool)
@@ -67,34 +114,25 @@ def encoded(column: pa.Array, tokenizer, dtype: type) -> Iterator[np.ndarray]:
         if size > 1:
             cut[:-2] |= (part.data[:-1] == 32) & _BEGINS[part.data[1:]]
         start = np.flatnonzero(cut[:-1])
-        hashes = arrays.runs(part.data, start, np.append(start[1:], size))
-        distinct, first, at = np.unique(hashes, return_index=True, return_inverse=True)
-        new = [i for i, h in enumerate(distinct.tolist()) if h not in pieces]
         ends = np.append(start, size)
-        texts = [part.data[ends[i] : ends[i + 1]].tobytes().decode() for i in first[new].tolist()]
-        for i, e in zip(new, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            pieces[int(distinct[i])] = len(known)
-            known.append(np.array(e.ids, dtype))
-        own = [known[pieces[h]] for h in distinct.tolist()]
-        lengths = np.array([len(x) for x in own], np.int64)
-        begins = np.cumsum(lengths) - lengths
-        flat = np.concatenate([*own, np.zeros(0, dtype)])
+        distinct, first, at = np.unique(arrays.runs(part.data, start, ends[1:]), return_index=True, return_inverse=True)
+        data = part.data.tobytes()
+
+        def texts(new: np.ndarray) -> list[str]:
+            return [data[a:b].decode() for a, b in zip(ends[first[new]].tolist(), ends[first[new] + 1].tolist())]
+
+        begins, lengths = words.find(distinct, texts)
         many = lengths[at]
         before = np.concatenate([[0], np.cumsum(many)])
-        ids = flat[np.repeat(begins[at] - before[:-1], many) + np.arange(before[-1])]
+        ids = words.ids[np.repeat(begins[at] - before[:-1], many) + np.arange(before[-1])]
         bounds = before[np.searchsorted(start, part.offsets)]
         for a, b in zip(bounds, bounds[1:]):
-            yield np.append(ids[a:b], dtype(END))
+            yield np.append(ids[a:b], words.dtype(END))
 
 
 def _writer(tokenizer_json: str, folder: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        dtype = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        words = words_of(tokenizer_json)
         task = TaskContext.get()
         # each attempt has a file of its own; the index names those of the attempts that counted
         name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}.records"
@@ -103,7 +141,7 @@ def _writer(tokenizer_json: str, folder: str) -> Callable:
         for batch in batches:
             out = out or store.open_output_stream(f"{path}/{name}")
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded(batch.column("text"), tokenizer, dtype)):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded(batch.column("text"), words)):
                 data = record(doc_id, ids)
                 out.write(data)
                 rows.append((task.partitionId(), name, doc_id, place, len(data), tokens, len(ids)))
