@@ -16,8 +16,7 @@ def components(edges: DataFrame) -> DataFrame:
     Smallest neighbours are combined before the shuffle, and each round is written to the shared folder.
     """
     edges = tables.stored(_ordered(edges), "edges")
-    seen = None
-    while True:
+    while not _stars(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -26,13 +25,16 @@ def components(edges: DataFrame) -> DataFrame:
         small = large.join(least, "a")
         small = small.select("a", F.col("least").alias("b")).union(small.select("b", "least"))
         edges = tables.stored(_ordered(small), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
 
 
+def _stars(edges: DataFrame) -> bool:
+    """Whether every vertex is either the smaller end of its edges or the larger end of a single one."""
+    upper, lower = (edges.select(F.col(c).alias("id"), F.lit(up).alias("up"), F.lit(1 - up).alias("down")) for c, up in (("a", 1), ("b", 0)))
+    ends = upper.union(lower)
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
+
+
 def _ordered(edges: DataFrame) -> DataFrame:
     """Each edge once, from the larger end to the smaller."""
     a, b = edges.columns

@@ -148,7 +148,9 @@ def _candidate_groups(sets: DataFrame, near: float) -> DataFrame:
     near it are settled, as in a group of copies nearly all are; only the rest are held against each other.
     """
     members = sets.select("key", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("key").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    buckets = members.groupBy("band").agg(F.min("key").alias("pivot"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("all")).where("n > 1")
+    # near copies meet in many bands; buckets with the same members are searched once
+    buckets = buckets.groupBy("pivot", "n", "all").agg(F.min("band").alias("band")).drop("all")
     shared = tables.stored(members.join(buckets, "band"), "buckets")
     known = sets.select("key", "n_shingles", "sketch")
     large = shared.where(f"n > {BLOCK} and key > pivot")
