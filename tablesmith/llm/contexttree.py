@@ -20,7 +20,7 @@ from tablesmith.llm import arrays, tables
 
 DEPTH = 5
 #: Words and contexts are looked up once for each chunk of about so many bytes of text.
-CHUNK_BYTES = 32_000_000
+CHUNK_BYTES = 16_000_000
 END_WORD = np.uint64(1)
 #: Word hashes have the highest bit set, so that they are negative as longs; contexts are not.
 _WORD = np.uint64(1 << 63)
@@ -175,10 +175,13 @@ def byte_probabilities(counts: DataFrame) -> DataFrame:
 def _needed(table: pa.Table) -> pa.Table:
     """The distinct tokens and contexts of a chunk, with their counts in its training texts."""
     chunk, trains = table["chunk"][0].as_py(), table["trains"].to_numpy()
-    found = [(u.keys, np.bincount(u.at, trains[u.row], len(u.keys))) for part in arrays.texts(_column(table, "text")) for u in units(part)]
-    keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-    counts = np.bincount(at, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
-    return pa.table({"chunk": np.full(len(keys), chunk), "key": keys.view(np.int64), "n": counts})
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0)
+    for part in arrays.texts(_column(table, "text")):
+        for found in units(part):
+            both, at = np.unique(np.concatenate([keys, found.keys]), return_inverse=True)
+            more = np.bincount(found.at, trains[found.row], len(found.keys))
+            keys, counts = both, np.bincount(at, np.concatenate([counts, more]), len(both))
+    return pa.table({"chunk": np.full(len(keys), chunk), "key": keys.view(np.int64), "n": counts.astype(np.int64)})
 
 
 def _column(table: pa.Table, name: str) -> pa.Array:
