@@ -13,7 +13,7 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """
     marks = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
     marks = marks.groupBy(F.col("doc_id").alias("_id")).agg(F.min(label).cast("int").alias("label"))
-    return docs.join(marks, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "label")
+    return docs.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "label")
 
 
 def about(rows: DataFrame, most: int) -> DataFrame:

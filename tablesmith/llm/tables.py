@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesmith.session import shared_dir
+from tablesmith.sources.store import filesystem
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -21,18 +25,48 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     The plan behind it is cut, and a lost executor costs no recomputation of it.
     """
-    path = new_folder(df.sparkSession, name)
+    return stored_at(df, new_folder(df.sparkSession, name))
+
+
+def stored_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def numbered(df: DataFrame) -> DataFrame:
-    """``df``, stored, with a number of its own for each row in ``_row``."""
-    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    """Each row of ``df`` as a struct ``doc``, with a number of its own in ``row``.
 
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/tablesmith-llm/{name}-{uuid.uuid4().hex}"
+    Rows read from Parquet files are numbered by file and place, which costs no copy of them; others are stored first.
+    """
+    try:
+        placed = df.select(F.struct(*df.columns).alias("doc"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    except AnalysisException:
+        return numbered(stored(df, "numbered"))
+    # one row for each file
+    files = placed.select("file").distinct().select("file", F.row_number().over(Window.orderBy("file")).cast("long").alias("number"))
+    return placed.join(F.broadcast(files), "file").select("doc", (F.shiftleft("number", 40) + F.col("place")).alias("row"))
+
+
+_made: list[str] = []
+
+
+def new_folder(spark: SparkSession, name: str, lasting: bool = False) -> str:
+    """A path for a folder of its own under the shared folder; a ``lasting`` one outlives :func:`intermediates_removed`."""
+    path = f"{shared_dir(spark)}/tablesmith-llm/{name}-{uuid.uuid4().hex}"
+    if not lasting:
+        _made.append(path)
+    return path
+
+
+@contextmanager
+def intermediates_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end the folders that :func:`new_folder` named meanwhile."""
+    before = len(_made)
+    yield
+    for path in _made[before:]:
+        fs, folder = filesystem(spark, path)
+        fs.delete(folder, True)
+    del _made[before:]
 
 
 def in_fold(doc_id: str, folds: int, remainder: int) -> Column:
