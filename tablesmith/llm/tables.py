@@ -47,17 +47,6 @@ def numbered(df: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(files), "file").select("doc", (F.shiftleft("number", 40) + F.col("place")).alias("row"))
 
 
-def thinned(rows: DataFrame, wanted: DataFrame, column: str, words: int = 1 << 19) -> DataFrame:
-    """``rows`` without most of those whose ``column`` is not in ``wanted``, to shuffle less in the join that follows.
-
-    The wanted values set bits in at most ``words`` words of 64 bits, which are broadcast. However many there are, none is lost.
-    """
-    place = f"pmod(xxhash64({column}), {words * 64}L)"
-    word, bit = F.expr(f"shiftright({place}, 6)"), F.expr(f"shiftleft(1L, cast({place} & 63 as int))")
-    filled = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
-    return rows.withColumn("_word", word).join(F.broadcast(filled), "_word").where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
-
-
 _made: list[str] = []
 
 
