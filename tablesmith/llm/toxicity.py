@@ -14,8 +14,12 @@ from tablesmith.llm import arrays, samples, tables
 
 #: Slots for hashed terms, and bytes of a word's beginning that count as a term of their own.
 TERMS, STEM = 1 << 20, 6
-#: Size of a term's factor; labelled documents to learn from, at most about so many; terms kept of them.
-FACTORS, MOST_LABELLED, MOST_TERMS = 4, 16_000, 4000
+#: Size of a term's factor; labelled documents to learn from, at most about so many.
+FACTORS, MOST_LABELLED = 4, 16_000
+#: Least chi-squared contrast between the labels for a term, and for a pair of terms, of which there are far more.
+OWN_CONTRAST, PAIR_CONTRAST = 8, 60
+#: Terms in fewer than one text in so many are not paired; least number of texts that hold both terms of a pair.
+PAIRED, TOGETHER = 100, 10
 _LETTER = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 
 
@@ -52,11 +56,40 @@ class Model(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
+def interacting(rows: np.ndarray, found: np.ndarray, labels: np.ndarray, both: np.ndarray, toxic: np.ndarray, width: int = 1024) -> np.ndarray:
+    """Terms of a pair whose texts bear label 1 far more or less often than the two terms alone would tell.
+
+    ``both`` and ``toxic`` hold the number of texts with each term, of either label and of label 1. Texts are counted
+    for all pairs of frequent terms by products of 0/1 matrices, ``width`` terms by ``width`` at a time.
+    """
+    n, base = len(labels), labels.mean()
+    frequent = np.flatnonzero(both >= max(n / PAIRED, TOGETHER))
+    place = np.full(TERMS, -1)
+    place[frequent] = np.arange(len(frequent))
+    kept = place[found] >= 0
+    holds = np.zeros((n, len(frequent)), np.uint8)
+    holds[rows[kept], place[found[kept]]] = 1
+    lift = toxic[frequent] / np.maximum(both[frequent], 1) - base
+    marked = np.zeros(len(frequent), bool)
+    for i in range(0, len(frequent), width):
+        left = holds[:, i:i + width].astype(np.float32)
+        for j in range(i, len(frequent), width):
+            right = holds[:, j:j + width].astype(np.float32)
+            together, ones = left.T @ right, left[labels == 1].T @ right[labels == 1]
+            share = np.clip(base + lift[i:i + width, None] + lift[None, j:j + width], 0.02, 0.98)
+            far = (together >= TOGETHER) & ((ones - together * share) ** 2 > PAIR_CONTRAST * together * share * (1 - share))
+            far &= np.arange(i, i + far.shape[0])[:, None] < np.arange(j, j + far.shape[1])
+            marked[i:i + width] |= far.any(axis=1)
+            marked[j:j + width] |= far.any(axis=0)
+    return frequent[marked]
+
+
 def fit(rows: np.ndarray, found: np.ndarray, x: np.ndarray, labels: np.ndarray, epochs: int = 300) -> Model:
     """Fit to texts given as (row, term, value), by adaptive gradient steps on the logistic loss.
 
-    Only the terms whose share of texts differs most between the labels are kept, as most words of
-    a language say nothing about either. With a single label or none, every score is its share.
+    Most words of a language say nothing about either label. Kept are the terms whose share of texts differs
+    between the labels, and those that tell the labels apart only together with another term. With a single label
+    or none, every score is its share.
     """
     share = (labels.sum() + 1) / (len(labels) + 2)
     bias = float(np.log(share / (1 - share)))
@@ -66,8 +99,7 @@ def fit(rows: np.ndarray, found: np.ndarray, x: np.ndarray, labels: np.ndarray,
     toxic = np.bincount(found, labels[rows], TERMS)
     expected = both * labels.mean()
     contrast = np.where(both > 2, (toxic - expected) ** 2 / np.maximum(expected * (1 - labels.mean()), 1e-9), 0)
-    best = np.argsort(-contrast, kind="stable")[:MOST_TERMS]
-    known = np.sort(best[contrast[best] > 8])
+    known = np.union1d(np.flatnonzero(contrast > OWN_CONTRAST), interacting(rows, found, labels, both, toxic))
     place = np.full(TERMS, -1)
     place[known] = np.arange(len(known))
     kept = place[found] >= 0
