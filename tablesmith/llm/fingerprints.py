@@ -2,83 +2,63 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesmith.llm import sharding, tables
 from tablesmith.llm.ranges import LOWEST, range_of, splitters
 
-#: Units in a k-mer and in its inner substrings; positions are compared in steps of so many units.
-K, INNER, STEP = 8, 2, 64
-#: Texts under so many characters are read by character too, and compared so with each other.
-SHORT = 400
-SPACES = r"[\x20\x09-\x0D]+"
+#: Units in a k-mer, and in its inner substrings.
+K, INNER = 5, 2
+#: What stands between two units: spaces, or nothing after a character of a script that sets none between words.
+BETWEEN = r"[\x20\x09-\x0D]+|(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}])"
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def anchors(text: Column) -> Column:
-    """The closed syncmers of a text, each a long of a 32-bit hash and the place where it stands.
-
-    A k-mer of eight words is kept if the smallest of its inner two-word substrings is its
-    first or its last, which depends on these eight words alone: an edit elsewhere never changes the
-    choice. A short text is read by characters in place of words. A struct of ``short``, the anchors ``own``, and ``words``:
-    the anchors by word of a short text, for comparison with a longer one, else NULL. The low 31 bits hold the
-    position in steps of 64 units. A text of one to seven units is one anchor as a whole;
-    an empty text, or NULL, has none.
+    """The closed syncmers of a text: an array of distinct 32-bit hashes, in the order of the text.
+
+    The units are words, or single characters in scripts without spaces, for texts of every length. A k-mer of
+    five units is kept if the smallest of its inner two-unit substrings is its first or its last. That depends on
+    these five units alone, so an edit elsewhere never changes the choice. An anchor's hash also covers its
+    distance from the anchor before it: anchors are the same where text and relative place are the same, however
+    far the whole passage has moved. A text of one to four units is one anchor as a whole; an empty text, or NULL,
+    has none.
     """
+    units = F.filter(F.split(F.coalesce(text, F.lit("")), BETWEEN), lambda unit: unit != "")
+    last = K - INNER
 
-    def both_kinds(t):
-        short = F.coalesce(F.char_length(t) < SHORT, F.lit(True))
-        own = _syncmers(F.split(t, F.when(short, F.lit("")).otherwise(F.lit(SPACES))))
-        return F.struct(short.alias("short"), own.alias("own"), F.when(short, _syncmers(F.split(t, F.lit(SPACES)))).alias("words"))
-
-    return F.transform(F.array(text), both_kinds)[0]
+    def placed(h, starts):
+        return F.array_distinct(F.transform(starts, lambda at, i: F.hash(F.slice(h, at + 1, K), at - F.coalesce(F.get(starts, i - 1), at))))
 
+    def chosen(h, pairs):
+        def at_an_edge(at):
+            least = F.array_min(F.slice(pairs, at + 1, last + 1))
+            return (F.size(h) > 0) & ((F.size(h) < K) | (F.get(pairs, at) == least) | (F.get(pairs, at + last) == least))
 
-def _syncmers(units: Column) -> Column:
-    hashes = F.transform(F.filter(F.coalesce(units, F.array().cast("array<string>")), lambda w: w != ""), lambda w: F.xxhash64(w))
+        return F.filter(F.sequence(F.lit(0), F.greatest(F.size(h) - K, F.lit(0))), at_an_edge)
 
     def of_hashes(h):
-        inner = F.transform(h, lambda x, i: x.bitwiseXOR(F.shiftleft(F.coalesce(F.get(h, i + 1), F.lit(0)), 1)))
-        return F.transform(F.array(inner), lambda g: F.when(F.size(h) >= K, closed(h, g)).when(F.size(h) > 0, F.array(tagged(h, F.lit(0)))).otherwise(F.array().cast("array<long>")))[0]
-
-    def closed(h, g):
-        inside = K - INNER + 1
-
-        def at_an_edge(i):
-            least = F.array_min(F.slice(g, i + 1, inside))
-            return (F.get(g, i) == least) | (F.get(g, i + inside - 1) == least)
-
-        starts = F.filter(F.sequence(F.lit(0), F.greatest(F.size(h) - K, F.lit(0))), at_an_edge)
-        return F.array_distinct(F.transform(starts, lambda i: tagged(F.slice(h, i + 1, K), i)))
+        pairs = F.transform(h, lambda x, i: x.bitwiseXOR(F.shiftleft(F.coalesce(F.get(h, i + 1), F.lit(0)), 1)))
+        return _bound(_bound(pairs, lambda g: chosen(h, g)), lambda starts: placed(h, starts))
 
-    def tagged(h, i):
-        return F.shiftleft(F.xxhash64(h).bitwiseAND(F.lit(0xFFFFFFFF)), 31).bitwiseOR((i / STEP).cast("long"))
-
-    return F.transform(F.array(hashes), of_hashes)[0]
+    return _bound(F.transform(units, lambda unit: F.xxhash64(unit)), of_hashes)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the anchors of two texts that the other text has within about 64 units of the same place.
-
-    1 for equal fingerprints, two empty ones included; 0 if only one is empty.
-    """
-
-    def chosen(pair):
-        same_kind = pair[0]["short"] == pair[1]["short"]
-        return _likeness(*[F.when(same_kind, x["own"]).otherwise(F.coalesce(x["words"], x["own"])) for x in (pair[0], pair[1])])
-
-    return F.transform(F.array(F.array(a, b)), chosen)[0]
-
-
-def _likeness(a: Column, b: Column) -> Column:
-    near = F.flatten(F.transform(b, lambda x: F.array(x - 1, x, x + 1)))
-    common = F.least(F.size(F.array_intersect(a, near)), F.size(b))
-    return F.when(a == b, F.lit(1.0)).otherwise(F.coalesce(F.try_divide(2.0 * common, F.size(a) + F.size(b)), F.lit(0.0)))
+    """Share of the anchors of two texts that both have: 1 for equal fingerprints, two empty ones included, 0 if only one is empty."""
+    return F.coalesce(F.try_divide(2.0 * F.size(F.array_intersect(a, b)), F.size(a) + F.size(b)), F.lit(1.0))
 
 
 def as_text(found: Column) -> Column:
     """The fingerprint as text: eight hex digits per anchor, in the order of the document."""
-    return F.array_join(F.transform(found["own"], lambda x: F.lpad(F.lower(F.hex(F.shiftrightunsigned(x, 31))), 8, "0")), "")
+    return F.array_join(F.transform(found, lambda x: F.lpad(F.lower(F.hex(x.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))), 8, "0")), "")
 
 
 def with_next(docs: DataFrame, bytes_per_range: int = 8_000_000) -> DataFrame:

@@ -1,5 +1,6 @@
 """Each text operator on small made-up rows: odd ones, and results that a plain computation gives as well."""
 
+import hashlib
 import math
 import os
 import random
@@ -82,6 +83,56 @@ def test_texts_on_either_side_of_the_short_length_are_compared(spark):
     assert near > 0.8 and part > 0.5
 
 
+def plain_anchors(units):
+    """For each chosen k-mer, its units and its distance from the one before, by plain loops over the same word hashes."""
+    pairs = [a[1] ^ ((b[1] << 1) + 2**63) % 2**64 - 2**63 for a, b in zip(units, [*units[1:], ("", 0)])]
+    k, found, before = fingerprints.K, [], None
+    for at in range(max(len(units) - k, 0) + 1 if units else 0):
+        inside = pairs[at:at + k - fingerprints.INNER + 1]
+        if len(units) < k or min(inside) in (inside[0], inside[-1]):
+            found.append((*[u[0] for u in units[at:at + k]], at - (at if before is None else before)))
+            before = at
+    return list(dict.fromkeys(found))
+
+
+def test_anchors_are_those_of_a_plain_search(spark):
+    """Texts of no, one, few and many units, with repeated words, and one without spaces."""
+    rng = random.Random(14)
+    split = [[], ["one"], "a b c d".split(), "a b c d e".split(), ["a"] * 40, [rng.choice(WORDS) for _ in range(300)], list("日本語の文章は空白を使わない")]
+    texts = [("" if u and u[0] == "日" else " \n").join(u) for u in split]
+    rows = spark.createDataFrame([(i, t, u) for i, (t, u) in enumerate(zip(texts, split))], "id int, text string, units array<string>")
+    found = rows.select("id", "units", fingerprints.anchors(F.col("text")).alias("anchors"), F.transform("units", lambda u: F.xxhash64(u)).alias("hashes"))
+    seen = {}
+    for r in found.collect():
+        plain = plain_anchors(list(zip(r.units, r.hashes)))
+        assert len(r.anchors) == len(plain)
+        # one hash for each k-mer and distance, in all texts
+        assert all(seen.setdefault(p, a) == a for p, a in zip(plain, r.anchors))
+    assert len(set(seen.values())) == len(seen)
+
+
+def test_moved_text_is_recognised_at_every_length(spark):
+    text = prose(random.Random(13), 900, [f"w{i}" for i in range(2000)])
+    before = prose(random.Random(15), 200, [f"v{i}" for i in range(2000)])
+    near = fingerprints.likeness(fingerprints.anchors(F.col("a")), fingerprints.anchors(F.col("b")))
+    moved, cut = (r[0] for r in spark.createDataFrame([(0, text, before + " " + text), (1, text[:398], text[:402])], "i int, a string, b string").orderBy("i").select(near).collect())
+    assert moved > 0.85 and cut > 0.9
+
+
+def test_each_document_is_held_against_the_next(spark, scratch_dir):
+    rng = random.Random(16)
+    texts = {1: prose(rng, 60), 2: None, 3: "", 5: prose(rng, 21), 8: prose(rng, 7) + " ø𝄞", 13: "x"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    ids = sorted(texts, reverse=True)
+    found = {r.doc_id: r for r in fingerprints.document_fingerprints_job(spark, scratch_dir).collect()}
+    assert sorted(found) == sorted(texts)
+    for i, following in zip(ids, ids[1:] + ids[:1]):
+        own, other = texts[i] or "", texts[following] or ""
+        edited = own[:len(own) - len(own) // 2] + other[:len(own) // 2]
+        assert (found[i].n_chars, found[i].edited_sha256) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
+        assert (found[i].near_next == 1) == (own == other)
+
+
 def test_benchmark_items_are_found_with_words_changed(spark):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(3000)]
@@ -162,6 +213,16 @@ def test_classifiers_learn_what_marks_a_label(spark):
         assert np.mean([(r.score >= 0.5) == labels[r.doc_id][column] for r in found]) > 0.95
 
 
+def test_labels_that_only_two_terms_together_tell_are_learned(spark):
+    """Label 1 marks texts with both of two words or neither; each word alone is as frequent under either label."""
+    rng = random.Random(17)
+    marks = [(rng.random() < 0.5, rng.random() < 0.5) for _ in range(1600)]
+    docs = spark.createDataFrame([(i, f"{prose(rng, 25)} {'zorg' * a} {'quib' * b}") for i, (a, b) in enumerate(marks)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(a == b)) for i, (a, b) in enumerate(marks)], "doc_id long, joint int")
+    found = toxicity.scored(docs.where("doc_id >= 1200"), toxicity.train(docs.where("doc_id < 1200"), labels, "joint")).collect()
+    assert np.mean([(r.score >= 0.5) == (marks[r.doc_id][0] == marks[r.doc_id][1]) for r in found]) > 0.95
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(10)
     rows = [(i, prose(rng, 20, [w if i % 3 == 0 else w[::-1] if i % 3 == 1 else w.upper()[::2] + "ø" for w in WORDS]), f"l{i % 3}") for i in range(300)]
