@@ -56,7 +56,7 @@ class Model(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def interacting(rows: np.ndarray, found: np.ndarray, labels: np.ndarray, both: np.ndarray, toxic: np.ndarray, width: int = 1024) -> np.ndarray:
+def interacting(rows: np.ndarray, found: np.ndarray, labels: np.ndarray, both: np.ndarray, toxic: np.ndarray, width: int = 512) -> np.ndarray:
     """Terms of a pair whose texts bear label 1 far more or less often than the two terms alone would tell.
 
     ``both`` and ``toxic`` hold the number of texts with each term, of either label and of label 1. Texts are counted
@@ -64,18 +64,27 @@ def interacting(rows: np.ndarray, found: np.ndarray, labels: np.ndarray, both: n
     """
     n, base = len(labels), labels.mean()
     frequent = np.flatnonzero(both >= max(n / PAIRED, TOGETHER))
-    place = np.full(TERMS, -1)
+    place = np.full(TERMS, -1, np.int32)
     place[frequent] = np.arange(len(frequent))
-    kept = place[found] >= 0
-    holds = np.zeros((n, len(frequent)), np.uint8)
-    holds[rows[kept], place[found[kept]]] = 1
+    at = place[found]
+    order = np.flatnonzero(at >= 0)
+    order = order[np.argsort(at[order], kind="stable")].astype(np.int32)
+    at, texts = at[order], rows[order].astype(np.int32)
+
+    def holding(first: int) -> np.ndarray:
+        a, b = np.searchsorted(at, [first, first + width])
+        block = np.zeros((n, min(width, len(frequent) - first)), np.float32)
+        block[texts[a:b], at[a:b] - first] = 1
+        return block
+
     lift = toxic[frequent] / np.maximum(both[frequent], 1) - base
     marked = np.zeros(len(frequent), bool)
     for i in range(0, len(frequent), width):
-        left = holds[:, i:i + width].astype(np.float32)
+        left = holding(i)
+        left_ones = left[labels == 1]
         for j in range(i, len(frequent), width):
-            right = holds[:, j:j + width].astype(np.float32)
-            together, ones = left.T @ right, left[labels == 1].T @ right[labels == 1]
+            right = holding(j)
+            together, ones = left.T @ right, left_ones.T @ right[labels == 1]
             share = np.clip(base + lift[i:i + width, None] + lift[None, j:j + width], 0.02, 0.98)
             far = (together >= TOGETHER) & ((ones - together * share) ** 2 > PAIR_CONTRAST * together * share * (1 - share))
             far &= np.arange(i, i + far.shape[0])[:, None] < np.arange(j, j + far.shape[1])
@@ -148,14 +157,17 @@ def _scores(model: Model) -> Callable:
     return run
 
 
+def _gathered(chosen: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What :func:`fit` takes, of a bounded sample of labelled texts."""
+    sample = chosen.select("label", "text").mapInArrow(_terms, "label int, terms binary, counts binary").toArrow()
+    found, counts = (np.frombuffer(b"".join(sample[c].to_pylist()), np.uint32) for c in ("terms", "counts"))
+    sizes = np.array([len(v) // 4 for v in sample["terms"].to_pylist()], np.int64)
+    return np.repeat(np.arange(len(sizes)), sizes), found.astype(np.int64), np.log1p(counts, dtype=np.float32), sample["label"].to_numpy()
+
+
 def train(docs: DataFrame, labels: DataFrame, label: str, most: int = MOST_LABELLED) -> Model:
     """Learn ``label`` of ``labels`` from the texts of ``docs``, from about ``most`` labelled ones at most."""
-    chosen = samples.about(samples.labelled(docs, labels, label), most)
-    sample = chosen.select("label", "text").mapInArrow(_terms, "label int, terms binary, counts binary").toArrow()
-    found, counts = ([np.frombuffer(v, np.uint32) for v in sample[c].to_pylist()] for c in ("terms", "counts"))
-    rows = np.repeat(np.arange(len(found)), [len(v) for v in found])
-    joined = [np.concatenate([*v, np.zeros(0, np.uint32)]) for v in (found, counts)]
-    return fit(rows, joined[0].astype(np.int64), np.log1p(joined[1]), sample["label"].to_numpy())
+    return fit(*_gathered(samples.about(samples.labelled(docs, labels, label), most)))
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
