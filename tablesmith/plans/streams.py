@@ -11,7 +11,7 @@ from tablesmith.plans.shop import order_partials
 from tablesmith.plans.summaries import MONTHLY_SUMMARY_REFRESH_SQL, refreshed_totals
 from tablesmith.session import job_dir
 from tablesmith.sources import releases, store
-from tablesmith.sources.tables import SPECS, read_table, read_tables
+from tablesmith.sources.tables import read_table, read_tables, stream_table
 from tablesmith.streaming.orders_ingest import ingest_orders
 from tablesmith.streaming.running_totals import keep_totals
 from tablesmith.streaming.summary_stream import maintain_summary
@@ -58,16 +58,13 @@ def stream_course_summaries(spark: SparkSession, courses: DataFrame, enrollments
     it comes. Called again after more files have arrived, it takes in only those.
     """
 
-    def arriving(table: str, path: str) -> DataFrame:
-        return spark.readStream.schema(SPECS[table].schema).option("maxFilesPerTrigger", 1).parquet(path)
-
     def enrolled(batch: DataFrame) -> DataFrame:
         return batch.groupBy("course_id").agg(F.count(F.lit(1)).alias("enrollment_count"))
 
     def rated(batch: DataFrame) -> DataFrame:
         return batch.where(valid_rating()).groupBy("course_id").agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count"))
 
-    queries = [keep_totals(arriving(table, path).dropDuplicates(), f"{out}/{table}_totals", f"{out}/{table}_checkpoint", measure, "course_id")
+    queries = [keep_totals(stream_table(spark, table, path).dropDuplicates(), f"{out}/{table}_totals", f"{out}/{table}_checkpoint", measure, "course_id")
                for table, path, measure in (("enrollments", enrollments, enrolled), ("course_reviews", reviews, rated))]
     for query in queries:
         query.awaitTermination()

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from oracle import assert_matches
 from tablesmith.plans.streams import COURSE_SUMMARY_STREAM_SQL, stream_course_summaries
-from tablesmith.sources import releases
+from tablesmith.sources import releases, store
 from tablesmith.sources.tables import SPECS, read_tables
 from tablesmith.streaming.orders_ingest import ingest_orders
 
@@ -43,3 +43,12 @@ def test_course_summaries_do_not_depend_on_batches(spark, odd, scratch_dir):
         result = stream_course_summaries(spark, courses, f"{scratch_dir}/enrollments", f"{scratch_dir}/reviews", f"{scratch_dir}/out")
     assert_matches(result, odd, COURSE_SUMMARY_STREAM_SQL)
     assert releases.read(spark, f"{scratch_dir}/out/tables", "courses").columns == [*courses.columns, "enrollment_count", "avg_rating"]
+
+
+def test_number_of_batches_does_not_follow_the_number_of_files(spark, odd, scratch_dir):
+    courses, enrollments, reviews = read_tables(spark, odd, "courses", "enrollments", "course_reviews")
+    enrollments.repartition(5).write.parquet(f"{scratch_dir}/enrollments")
+    reviews.repartition(5).write.parquet(f"{scratch_dir}/reviews")
+    result = stream_course_summaries(spark, courses, f"{scratch_dir}/enrollments", f"{scratch_dir}/reviews", f"{scratch_dir}/out")
+    assert_matches(result, odd, COURSE_SUMMARY_STREAM_SQL)
+    assert [store.committed_versions(spark, f"{scratch_dir}/out/{t}_totals") for t in ("enrollments", "course_reviews")] == [[1], [1]]
