@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablesmith.operators.summary import latest_changes
 from tablesmith.sources import store
-from tablesmith.sources.tables import SPECS
+from tablesmith.sources.tables import stream_table
 
 #: (totals, winning changes before, after, ids of the lines that may differ) -> totals
 Refresh = Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]
@@ -56,7 +56,6 @@ def maintain_summary(
     checkpoint: str,
     first_totals: DataFrame,
     refresh: Refresh,
-    files_per_batch: int = 1,
     available_now: bool = True,
 ):
     """Start the stream of change files in ``feed`` (a folder or a pattern); returns the running query.
@@ -65,8 +64,6 @@ def maintain_summary(
     """
     if not store.committed_versions(spark, f"{state}/totals"):
         store.publish(first_totals, f"{state}/totals", version=1)
-    stream = (spark.readStream.schema(SPECS["line_changes"].schema)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(feed))
-    writer = stream.writeStream.foreachBatch(summary_batch_handler(state, refresh)).option("checkpointLocation", checkpoint)
+    writer = stream_table(spark, "line_changes", feed).writeStream.foreachBatch(summary_batch_handler(state, refresh)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -30,6 +30,13 @@ def test_stream_in_parts_equals_the_whole_feed(spark, small, scratch_dir):
     assert store.committed_versions(spark, f"{scratch_dir}/out/state/totals") == versions
 
 
+def test_feed_in_many_files_is_one_batch(spark, small, scratch_dir):
+    read_table(spark, small, "line_changes").repartition(5).write.parquet(f"{scratch_dir}/feed")
+    result = stream_summary(spark, small, f"{scratch_dir}/feed", f"{scratch_dir}/out")
+    assert_matches(result, small, MONTHLY_SUMMARY_REFRESH_SQL)
+    assert store.committed_versions(spark, f"{scratch_dir}/out/state/totals") == [1, 2]
+
+
 def test_batch_replayed_after_a_failure_counts_once(spark, scratch_dir):
     """The first attempt of a batch fails after its changes are stored and before its summary is."""
     parents = tuple(spark.createDataFrame(rows, SPECS[name].schema) for name, rows in (
