@@ -16,18 +16,15 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tablesmith.sources.tables import SPECS
+from tablesmith.sources.tables import stream_table
 
 
-def ingest_orders(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                  files_per_batch: int = 1, available_now: bool = True):
+def ingest_orders(spark: SparkSession, source_dir: str, target: str, checkpoint: str, available_now: bool = True):
     """Start the stream from the order files in ``source_dir`` (a folder or a pattern) into ``target``.
 
-    With ``available_now`` the query processes what is there, in batches of
-    ``files_per_batch`` files, and stops; the caller awaits it.
+    With ``available_now`` the query processes what is there and stops; the caller awaits it.
     """
-    reader = spark.readStream.schema(SPECS["shop_orders"].schema).option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source_dir).dropDuplicates(["order_id"])
+    stream = stream_table(spark, "shop_orders", source_dir).dropDuplicates(["order_id"])
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", target).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -52,3 +52,12 @@ def test_number_of_batches_does_not_follow_the_number_of_files(spark, odd, scrat
     result = stream_course_summaries(spark, courses, f"{scratch_dir}/enrollments", f"{scratch_dir}/reviews", f"{scratch_dir}/out")
     assert_matches(result, odd, COURSE_SUMMARY_STREAM_SQL)
     assert [store.committed_versions(spark, f"{scratch_dir}/out/{t}_totals") for t in ("enrollments", "course_reviews")] == [[1], [1]]
+
+
+def test_files_that_wait_are_ingested_in_one_batch(spark, odd, scratch_dir):
+    orders = read_tables(spark, odd, "shop_orders")[0]
+    orders.repartition(5).write.parquet(f"{scratch_dir}/feed")
+    query = ingest_orders(spark, f"{scratch_dir}/feed", f"{scratch_dir}/orders", f"{scratch_dir}/ckpt")
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [orders.count()]
+    assert spark.read.parquet(f"{scratch_dir}/orders").count() == orders.select("order_id").distinct().count()
