@@ -7,11 +7,11 @@ import duckdb
 import pytest
 
 from tablesmith.operators import dependencies
-from tablesmith.operators.decomposition import candidate_key, decompose, minimal_cover, rejoin, third_normal_form
+from tablesmith.operators.decomposition import candidate_key, decompose, dependents, differences, minimal_cover, rejoin, third_normal_form
 from tablesmith.plans import book_masters, bookshop, flat_sales
 from tablesmith.session import job_dir
 from tablesmith.sources import releases
-from tablesmith.sources.tables import read_table
+from tablesmith.sources.tables import read_table, read_tables
 
 
 def test_bookshop_tables_follow_from_the_dependencies():
@@ -61,6 +61,27 @@ def test_flat_sales_tables_equal_brute_force(spark, request, which):
     assert found == expected
 
 
+def test_dependents_and_differences_are_exact(spark):
+    """One row in 4,000 breaks a dependency, NULL counts as a value, and two keys determine each other."""
+    rows = [(i, i // 4, i // 4 % 50, f"n{i // 4 % 50}", None if i // 4 % 2 else "x", i // 4 % 50 + 100) for i in range(4000)]
+    rows[1234] = (*rows[1234][:4], "odd", rows[1234][5])
+    sheet = spark.createDataFrame(rows, "line int, bill int, buyer int, name string, note string, account int")
+    found = dependents(sheet, ["line", "bill", "buyer", "account"])
+    assert found == {"line": (4000, ["bill", "buyer", "name", "note", "account"]), "bill": (1000, ["buyer", "name", "account"]),
+                     "buyer": (50, ["name", "account"]), "account": (50, ["buyer", "name"])}
+    assert differences(sheet, sheet.orderBy("bill")).isEmpty()
+    assert [r.line for r in differences(sheet, sheet.where("line <> 7")).collect()] == [7]
+    assert [r.line for r in differences(sheet, sheet.unionByName(sheet.where("line = 9"))).collect()] == [9]
+
+
+def test_sheet_copies_are_dropped_before_the_joins(spark, small):
+    tables = read_tables(spark, small, "shop_order_lines", "shop_orders", "shop_members", "shop_products", "shop_categories")
+    sheet = flat_sales.sales_sheet(*tables)
+    assert sheet.count() == sheet.distinct().count()
+    doubled = flat_sales.sales_sheet(*[t.unionByName(t) for t in tables])
+    assert doubled.count() == sheet.count() and doubled.exceptAll(sheet).isEmpty()
+
+
 def test_search_counts_nothing_beyond_a_key(spark, monkeypatch):
     """Twenty columns, of which the first is a key and the last two together are another."""
     rng = random.Random(3)
