@@ -1,13 +1,14 @@
 """Column profiles, statistics estimates and predicate selectivity.
 
-A profile is one typed aggregation (counts, min, max) plus one value-count aggregation
-over all columns at once: every row emits (column, value) pairs, which are combined
-map-side before the shuffle, so a value held by a third of the rows costs one partial
-count per task.
+A profile is one typed aggregation (counts, min, max) plus a value count for each column.
+Values are combined map-side before the shuffle, so a value held by a third of the rows
+costs one partial count per task, and a task holds the values of one column at a time.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +19,17 @@ def _long(df: DataFrame, parts: list[Column]) -> DataFrame:
 
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(column_name, distinct_count, top_count, top_value)`` over non-NULL values, as text."""
-    pairs = _long(df, [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                       for c in columns]).where(F.col("value").isNotNull())
-    counted = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    sizes = df.agg(F.count(F.lit(1)), *[F.approx_count_distinct(c) for c in columns]).first()
+
+    def counts(c: str, distinct: int) -> DataFrame:
+        values = df.select(F.col(c).alias("value")).where("value is not null")
+        if distinct * 10 > sizes[0]:
+            # too many values for a task that reads a large part of the table: each is counted where it is dealt to
+            values = values.repartition("value")
+        return values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).select(F.lit(c).alias("column_name"), F.col("value").cast("string").alias("value"), "n")
+
+    each = [counts(c, n) for c, n in zip(columns, sizes[1:])]
+    counted = reduce(DataFrame.unionByName, each)
     return counted.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("distinct_count"),
         F.max(F.struct("n", "value")).alias("_top"),
