@@ -132,28 +132,30 @@ def category_subtree_products_job(spark: SparkSession, folder: str) -> DataFrame
     return category_subtree_products(clo, read_table(spark, folder, "shop_products"), _nodes(spark, 3))
 
 
+#: A closure of so many pairs is sent to every task.
+SMALL_CLOSURE = 1_000_000
+
+
 def category_rollup_sales(clo: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
     """Sales and distinct orders of every category including everything beneath it.
 
-    Lines are first reduced to one row per (category, order), so the closure join
-    multiplies partial rows rather than lines; the final grouping is combined map-side,
-    so a root holding every order is not one hot task.
+    Sales add up, so they are summed by category before the closure join. Orders do not: an order counts once in each
+    category above its lines. These are found where the order's lines are together, so the pairs of order and ancestor,
+    many times the lines, are neither shuffled nor held.
     """
     prod = products.where(F.col("category_id").isNotNull()).select("product_id", "category_id")
-    per_order = (
-        unique_lines(lines, ["line_id", "order_id", "product_id", "quantity", "unit_price"])
-        .join(prod, "product_id")
-        .groupBy("category_id", "order_id")
-        .agg(F.sum(amount()).alias("amount"))
-    )
     up = clo.select(F.col("descendant").alias("category_id"), "ancestor")
-    per_ancestor_order = (
-        per_order.join(up, "category_id")
-        .groupBy("ancestor", "order_id")
-        .agg(F.sum("amount").alias("amount"))
+    small = up.count() <= SMALL_CLOSURE
+    sales = unique_lines(lines).join(prod, "product_id").groupBy("category_id").agg(F.sum(amount()).alias("amount"))
+    totals = sales.join(up, "category_id").groupBy("ancestor").agg(exact_sum("amount").alias("total_sales"))
+    above = up.groupBy("category_id").agg(F.collect_list("ancestor").alias("above"))
+    held = lines.select("order_id", "product_id").join(prod, "product_id").join(F.broadcast(above) if small else above, "category_id")
+    orders = (
+        held.repartition("order_id").groupBy("order_id").agg(F.collect_set("above").alias("above"))
+        .select(F.explode(F.array_distinct(F.flatten("above"))).alias("ancestor"))
+        .groupBy("ancestor").agg(F.count(F.lit(1)).alias("order_count"))
     )
-    return per_ancestor_order.groupBy(F.col("ancestor").alias("category_id")).agg(
-        exact_sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("order_count"))
+    return totals.join(orders, "ancestor").select(F.col("ancestor").alias("category_id"), "total_sales", "order_count")
 
 
 def category_rollup_sales_job(spark: SparkSession, folder: str) -> DataFrame:
