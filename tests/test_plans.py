@@ -3,7 +3,10 @@ bucket joins, partition pruning and file skipping."""
 
 from pyspark.sql import functions as F
 
-from tablesmith.plans import layouts, shop
+from tablesmith.operators.profile import value_counts
+from tablesmith.operators.summary import apply_changes, latest_changes
+from tablesmith.plans import categories, layouts, shop, validation
+from tablesmith.sources.tables import read_table, read_tables
 
 
 def _plan(df) -> str:
@@ -47,3 +50,29 @@ def test_member_lookup_skips_files(spark, small):
     assert total > 1 and touched <= 2
     assert sorted(tuple(r) for r in df.collect()) == sorted(
         tuple(r) for r in spark.read.parquet(f"{small}/shop_orders.parquet").collect())
+
+
+def _below_exchange(plan: str, column: str) -> str:
+    """What feeds the exchange by ``column``, to the end of the plan; the plan is printed from the result down to the scans."""
+    return plan[plan.index(f"Exchange hashpartitioning({column}#"):]
+
+
+def test_lines_are_dealt_before_copies_are_sought(spark, small):
+    """A task that reads a large part of the lines passes them on instead of holding them."""
+    lines, changes = read_tables(spark, small, "shop_order_lines", "line_changes")
+    checked = validation.checked_rows(lines, "shop_order_lines", [])
+    for rows in (shop.unique_lines(lines), checked, apply_changes(lines, latest_changes(changes).limit(0))):
+        below = _below_exchange(_plan(rows), "line_id")
+        assert "Aggregate" not in below.split("FileScan")[0]
+
+
+def test_values_that_mostly_differ_are_dealt_before_they_are_counted(spark, small):
+    lines = read_table(spark, small, "shop_order_lines")
+    assert "REPARTITION_BY_COL" in _plan(value_counts(lines, ["line_id"]))
+    assert "REPARTITION_BY_COL" not in _plan(value_counts(lines, ["quantity"]))
+
+
+def test_orders_are_not_shuffled_for_each_ancestor(spark, small):
+    plan = _plan(categories.category_rollup_sales_job(spark, small))
+    assert "hashpartitioning(order_id#" in plan and "hashpartitioning(ancestor#" in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning(ancestor#" in line and "order_id#" in line]
