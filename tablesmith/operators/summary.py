@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.functions.expressions import exact_sum
+from tablesmith.sources.tables import distinct_rows
 
 LINE_COLUMNS = ["line_id", "order_id", "line_no", "product_id", "quantity", "unit_price"]
 CHANGE_VALUES = ["op", "order_id", "line_no", "product_id", "quantity", "unit_price"]
@@ -51,7 +52,7 @@ def apply_changes(lines: DataFrame, winners: DataFrame, distinct: bool = False)
     """
     base = lines.select(*LINE_COLUMNS)
     if not distinct:
-        base = base.dropDuplicates()
+        base = distinct_rows(base, "line_id")
     kept = base.join(winners.select("line_id"), "line_id", "left_anti")
     upserts = winners.where(F.col("op") != "delete").select(*LINE_COLUMNS)
     return kept.unionByName(upserts)
