@@ -15,8 +15,8 @@ from tablesmith.operators.summary import LINE_COLUMNS, latest_changes
 from tablesmith.plans.shop import category_totals, in_categories, unique_orders
 from tablesmith.plans.summaries import LINES_AFTER_SQL
 from tablesmith.session import job_dir
-from tablesmith.sources import releases
-from tablesmith.sources.tables import read_table, read_tables
+from tablesmith.sources import releases, store
+from tablesmith.sources.tables import distinct_rows, read_table, read_tables
 
 TABLE = "sales_lines"
 MONTH = "year_month"
@@ -28,11 +28,13 @@ def placed(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.join(own, "order_id", "left").select(*LINE_COLUMNS, "member_id", "order_date", year_month("order_date").alias(MONTH))
 
 
-def laid_out(rows: DataFrame, months: int, files_per_month: int = 4, rows_per_file: int = 4_000_000) -> DataFrame:
+def laid_out(rows: DataFrame, root: str, months: int, files_per_month: int = 4, rows_per_file: int = 4_000_000) -> DataFrame:
     """``rows`` cut into ranges of month, member and line, each written by one task.
 
-    The line is part of the range, so a member with a third of a month's lines is spread over several files.
+    The line is part of the range, so a member with a third of a month's lines is spread over several files. The rows are
+    stored under ``root`` first, because they are counted, measured for the ranges and then read.
     """
+    rows = rows.sparkSession.read.parquet(store.publish(rows, f"{root}/unordered"))
     count = months * files_per_month + rows.count() // rows_per_file
     order = [MONTH, "member_id", "line_id"]
     return rows.repartitionByRange(max(count, 1), *order).sortWithinPartitions(*order)
@@ -45,9 +47,10 @@ def months_of(rows: DataFrame) -> list[str | None]:
 
 def build(lines: DataFrame, orders: DataFrame, root: str) -> None:
     """Store ``lines`` (copies count once) under ``root``."""
-    rows = placed(lines.select(*LINE_COLUMNS).dropDuplicates(), orders)
+    # copies have the same order, so one shuffle serves them and the join
+    rows = placed(distinct_rows(lines.select(*LINE_COLUMNS), "order_id"), orders)
     months = orders.select(year_month("order_date")).distinct().count() + 1
-    releases.make_current(lines.sparkSession, root, {TABLE: releases.written(laid_out(rows, months), root, TABLE, MONTH)})
+    releases.make_current(lines.sparkSession, root, {TABLE: releases.written(laid_out(rows, root, months), root, TABLE, MONTH)})
 
 
 def apply_feed(changes: DataFrame, orders: DataFrame, root: str) -> list[str | None]:
@@ -66,18 +69,18 @@ def apply_feed(changes: DataFrame, orders: DataFrame, root: str) -> list[str | N
     known = [m for m in months if m is not None]
     touched = F.col(MONTH).isin(known) | (F.col(MONTH).isNull() if None in months else F.lit(False))
     rows = stored.where(touched).join(ids, "line_id", "left_anti").unionByName(renewed)
-    releases.make_current(spark, root, {TABLE: releases.replace_partitions(laid_out(rows, len(months)), root, TABLE, MONTH, months)})
+    releases.make_current(spark, root, {TABLE: releases.replace_partitions(laid_out(rows, root, len(months)), root, TABLE, MONTH, months)})
     return months
 
 
-def lines_between(store: DataFrame, start: str, end: str) -> DataFrame:
+def lines_between(stored: DataFrame, start: str, end: str) -> DataFrame:
     """Stored lines of orders dated in [start, end]; only the folders of these months are read."""
-    return store.where(F.col(MONTH).between(start[:7], end[:7]) & in_range("order_date", start, end))
+    return stored.where(F.col(MONTH).between(start[:7], end[:7]) & in_range("order_date", start, end))
 
 
-def period_sales(store: DataFrame, products: DataFrame, categories: DataFrame, start: str, end: str) -> DataFrame:
+def period_sales(stored: DataFrame, products: DataFrame, categories: DataFrame, start: str, end: str) -> DataFrame:
     """Sales and distinct order count per category name for orders dated in [start, end], from the store alone."""
-    return category_totals(in_categories(lines_between(store, start, end), products, categories))
+    return category_totals(in_categories(lines_between(stored, start, end), products, categories))
 
 
 def sales_lines_store_job(spark: SparkSession, folder: str) -> DataFrame:

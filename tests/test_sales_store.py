@@ -50,3 +50,10 @@ def test_only_touched_months_are_rewritten(spark, scratch_dir):
     sales_store.apply_feed(feed, orders, scratch_dir)
     assert sorted(releases.read(spark, scratch_dir, "sales_lines").collect()) == sorted(again)
     assert sales_store.apply_feed(feed.limit(0), orders, scratch_dir) == []
+
+
+def test_rows_are_joined_once_for_their_layout(spark, small, scratch_dir):
+    """The layout counts, measures and writes the rows; each would join lines and orders again."""
+    rows = sales_store.placed(*read_tables(spark, small, "shop_order_lines", "shop_orders"))
+    laid = sales_store.laid_out(rows, scratch_dir, 3)
+    assert "Join" in rows._jdf.queryExecution().executedPlan().toString() and "Join" not in laid._jdf.queryExecution().executedPlan().toString()
