@@ -21,8 +21,8 @@ RANK, NEAR = 192, 0.3
 MATCH, MATCH_WITH_ANSWER, ANSWER = 0.75, 0.55, 0.75
 #: Telling words that a passage needs to be looked at; fewer if they are of an item whose match may have fewer.
 LEAST_TELLING = 2
-#: Word frequencies are counted in the blocks of about so many documents.
-COUNTED = 10_000
+#: One task tells the different blocks of about so many bytes of text apart.
+GROUP_BYTES = 16 << 20
 #: The benchmark is held by every task, so it has a limit.
 MOST_BENCHMARK_BYTES = 64 << 20
 
@@ -142,33 +142,59 @@ def blocks(items: Items, part: arrays.Texts) -> Blocks:
     return Blocks(block[known], term[known], first, words)
 
 
-def passages(found: Blocks, share: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The passages worth a look: their first blocks, and the row and vocabulary place of each of their telling words."""
+class Passages(NamedTuple):
+    """The passages worth a look: their first blocks, the rows of their two blocks, and the row and vocabulary place of each telling word.
+
+    Passages share blocks, so a block has one row. A passage without a second block has the last row there, which is empty.
+    """
+
+    start: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    rows: int
+    row: np.ndarray
+    term: np.ndarray
+
+    def vectors(self, weighted: np.ndarray) -> np.ndarray:
+        """Sums over the words of each passage of the rows of ``weighted``."""
+        size = np.bincount(self.row, minlength=self.rows)
+        start = np.cumsum(size) - size
+        sums = np.zeros((self.rows, weighted.shape[1]), np.float32)
+        for i in range(size.max(initial=0)):
+            has = np.flatnonzero(size > i)
+            sums[has] += weighted[self.term[start[has] + i]]
+        return sums[self.first] + sums[self.second]
+
+    def add_to_words(self, total: np.ndarray, vectors: np.ndarray) -> None:
+        """Add to each word's row of ``total`` the vectors of the passages that have it, as often as they do."""
+        sums = np.zeros((self.rows, total.shape[1]), np.float32)
+        sums[self.first] = vectors
+        sums[self.second] += vectors
+        order = np.argsort(self.term, kind="stable")
+        if len(order):
+            starts = np.flatnonzero(np.diff(self.term[order], prepend=-1))
+            total[self.term[order][starts]] += np.add.reduceat(sums[self.row[order]], starts, axis=0)
+
+
+def passages(found: Blocks, share: np.ndarray) -> Passages:
     telling = share[found.term] > 0
     block, term = found.block[telling], found.term[telling]
-    count, reached = np.bincount(block, minlength=found.first[-1]), np.bincount(block, share[term], found.first[-1])
+    reached = np.bincount(block, share[term], found.first[-1])
     joined = found.passages()
-    more = np.where(joined, np.append(count[1:], 0), 0)
     chosen = np.flatnonzero(reached + np.where(joined, np.append(reached[1:], 0), 0) >= 1 - 1e-9)
-    start = np.searchsorted(block, chosen)
-    size = (count + more)[chosen]
-    row = np.repeat(np.arange(len(chosen)), size)
-    return chosen, row, term[np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(start, size)]
-
-
-def summed(row: np.ndarray, term: np.ndarray, weighted: np.ndarray) -> np.ndarray:
-    """Vectors of the passages: sums over their words of the rows of ``weighted``."""
-    size = np.bincount(row)
-    start = np.cumsum(size) - size
-    out = np.zeros((len(size), weighted.shape[1]), np.float32)
-    for i in range(size.max(initial=0)):
-        has = np.flatnonzero(size > i)
-        out[has] += weighted[term[start[has] + i]]
-    return out
+    used = np.zeros(found.first[-1] + 1, bool)
+    used[chosen] = True
+    used[chosen[joined[chosen]] + 1] = True
+    row, rows = np.cumsum(used) - 1, int(used.sum()) + 1
+    own = used[block]
+    return Passages(chosen, row[chosen], np.where(joined[chosen], row[chosen] + 1, rows - 1), rows, row[block[own]], term[own])
 
 
-def _blocks_counted(items: Items, share: float) -> Callable:
-    """The vocabulary places in a ``share`` of the blocks, chosen by their words; the place after the last stands for the block."""
+def _dealt_blocks(items: Items, groups: int) -> Callable:
+    """The blocks of the texts in ``groups`` chosen by their words: their keys, how many known words each has, and the places of these.
+
+    Blocks with the same words have the same key, and are passed on once for each slice of the texts.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,14 +206,47 @@ def _blocks_counted(items: Items, share: float) -> Callable:
                 inside = np.arange(found.first[-1]) - np.repeat(found.first[:-1], size)
                 key = arrays.mix(np.add.reduceat(arrays.mix(found.words.hash), np.repeat(found.words.first[:-1], size) + inside * BLOCK))
                 chosen = np.unique(key, return_index=True)[1]
-                chosen = chosen[key[chosen] <= share * (2**64 - 2**11)]
-                low, high = np.searchsorted(found.block, chosen), np.searchsorted(found.block, chosen, "right")
-                terms = [np.append(np.unique(found.term[a:b]), len(items.vocabulary)) for a, b in zip(low, high)]
-                yield pa.RecordBatch.from_arrays([pa.array(key[chosen].view(np.int64)), pa.array(terms, pa.list_(pa.int64()))], names=["block", "terms"])
+                chosen = chosen[np.argsort(key[chosen] % np.uint64(groups), kind="stable")]
+                # the words of a block once each, in the order of the chosen blocks
+                rank = np.full(len(key), -1)
+                rank[chosen] = np.arange(len(chosen))
+                own = rank[found.block]
+                words = np.sort(((own << 32) + found.term)[own >= 0])
+                words = words[np.diff(words, prepend=-1) > 0]
+                known, term = np.bincount(words >> 32, minlength=len(chosen)), words.astype(np.int32)
+                group, low = np.unique(key[chosen] % np.uint64(groups), return_index=True)
+                cuts, ends = [*low, len(chosen)], np.concatenate([[0], np.cumsum(known)])
+                columns = [(key[chosen], cuts), (known.astype(np.uint8), cuts), (term, ends[cuts])]
+                packed = [pa.array([values[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()) for values, at in columns]
+                yield pa.RecordBatch.from_arrays([pa.array(group.astype(np.int64)), *packed], names=["group", "keys", "known", "terms"])
+
+    return run
+
+
+def _block_counts(vocabulary: int) -> Callable:
+    """The number of different blocks of a group that have each word; the place after the last word stands for the blocks."""
+
+    def run(table: pa.Table) -> pa.Table:
+        keys, known, terms = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("keys", np.uint64), ("known", np.uint8), ("terms", np.int32)))
+        different = np.zeros(len(keys), bool)
+        different[np.unique(keys, return_index=True)[1]] = True
+        counts = np.append(np.bincount(terms[np.repeat(different, known)], minlength=vocabulary), different.sum())
+        return pa.table({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     return run
 
 
+def block_counts(texts: DataFrame, items: Items) -> np.ndarray:
+    """For each word of the vocabulary the number of different blocks of all ``texts`` that have it, and last the number of blocks."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = texts.mapInArrow(_dealt_blocks(items, 1 + size // GROUP_BYTES), "group long, keys binary, known binary, terms binary")
+    shares = dealt.groupBy("group").applyInArrow(_block_counts(len(items.vocabulary)), "term long, n long")
+    sums = shares.groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(len(items.vocabulary) + 1)
+    counts[sums["term"]] = sums["n"]
+    return counts
+
+
 def _gram(items: Items, weighted: np.ndarray, weights: Weights) -> Callable:
     """The task's share of ``A.T @ (A @ start)``, where a row of ``A`` is a passage."""
 
@@ -195,12 +254,8 @@ def _gram(items: Items, weighted: np.ndarray, weights: Weights) -> Callable:
         total = np.zeros(weighted.shape)
         for batch in batches:
             for part in arrays.texts(batch.column("text")):
-                _, row, term = passages(blocks(items, part), weights.share)
-                pulled = summed(row, term, weighted)
-                order = np.argsort(term, kind="stable")
-                if len(order):
-                    starts = np.flatnonzero(np.diff(term[order], prepend=-1))
-                    total[term[order][starts]] += np.add.reduceat(pulled[row[order]], starts, axis=0)
+                found = passages(blocks(items, part), weights.share)
+                found.add_to_words(total, found.vectors(weighted))
         total *= weights.idf[:, None]
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), *map(pa.array, total.T)], names=["term", *(f"v{i}" for i in range(total.shape[1]))])
 
@@ -213,11 +268,7 @@ def latent_space(texts: DataFrame, items: Items) -> tuple[Weights, np.ndarray]:
     A randomised decomposition: one pass counts the different blocks that have each word, so copies count once; one multiplies the Gram matrix of the passages with
     random vectors. The items count as passages too, with as much weight in all as those of the documents. What a task adds up depends on the benchmark's vocabulary alone, not on its share of the documents.
     """
-    share = min(1.0, COUNTED / max(1, texts.count()))
-    different = texts.mapInArrow(_blocks_counted(items, share), "block long, terms array<long>").dropDuplicates(["block"])
-    sums = different.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).toPandas()
-    counts = np.zeros(len(items.vocabulary) + 1)
-    counts[sums["term"]] = sums["n"]
+    counts = block_counts(texts, items)
     weights = telling_weights(items, counts[:-1], counts[-1])
     idf = weights.idf
     rank = min(RANK, len(idf))
@@ -268,8 +319,8 @@ def _matcher(items: Items, weights: Weights, space: np.ndarray) -> Callable[[pa.
         out: dict[tuple[int, int], tuple[float, float, str]] = {}
         for part in arrays.texts(column):
             found = blocks(items, part)
-            chosen, row, term = passages(found, weights.share)
-            vectors = summed(row, term, space)
+            looked_at = passages(found, weights.share)
+            chosen, vectors = looked_at.start, looked_at.vectors(space)
             lengths = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
             for low in range(0, len(chosen), 1 << 14):
                 near = vectors[low : low + (1 << 14)] @ queries.T >= NEAR * lengths[low : low + (1 << 14)]

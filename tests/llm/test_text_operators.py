@@ -161,6 +161,15 @@ def test_short_items_are_found(spark):
     assert [r.doc_id for r in found.collect()] == [3]
 
 
+def test_word_frequencies_are_counted_in_all_different_blocks(spark):
+    rows = spark.range(12_000).select(F.concat(F.lit("n"), "id", F.when(F.col("id") % 3 == 0, " zorg zorg").otherwise(" a")).alias("text"))
+    items = decontamination.read_items(spark.createDataFrame([(1, "zorg quib")], "item_id long, text string"))
+    weights, _ = decontamination.latent_space(rows.union(rows.where("text like '%zorg'")), items)
+    found = dict(zip(items.vocabulary.tolist(), weights.idf))
+    zorg, quib = (found[w] for w in items.words[0].tolist())
+    assert (zorg, quib) == pytest.approx((math.log(12_002 / 4_001), math.log(12_002)), rel=1e-6)
+
+
 def plain_tree_score(trained, text):
     """Context-tree weighting by recursion over dictionaries, for texts of words with single spaces."""
     def decisions(t):
