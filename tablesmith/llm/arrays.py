@@ -77,9 +77,14 @@ def _powers(base: int, n: int) -> np.ndarray:
     return _POWERS[base][:n]
 
 
+def in_words(data: np.ndarray) -> np.ndarray:
+    """Which bytes are part of a word."""
+    return ~_SPACE[data]
+
+
 def words(part: Texts) -> Words:
     lower = _LOWER[part.data]
-    letter = ~_SPACE[part.data]
+    letter = in_words(part.data)
     cut = np.zeros(len(lower) + 1, bool)
     cut[part.offsets] = True
     before = np.concatenate([[False], letter[:-1]]) if len(letter) else letter

@@ -54,20 +54,22 @@ def spelling(words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
     """
     counts, size = np.diff(words.first), words.end - words.start
     texts = np.repeat(np.arange(len(counts)), counts)
-    start = np.cumsum(size + 1) - size - 1 + texts
-    total = int((size + 1).sum()) + len(counts)
-    inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    text = np.full(total, 32, np.uint64)
-    text[np.repeat(start, size) + inside] = words.lower[np.repeat(words.start, size) + inside]
     length = np.bincount(texts, size + 1, len(counts)).astype(np.int64) + 1
     end = np.cumsum(length)
+    text = np.zeros(end[-1] if len(end) else 0, np.uint8)
+    text[np.cumsum(size + 1) - 1 + texts] = 32
     text[end - 1] = 10
-    place = np.arange(total) - np.repeat(end - length, length)
-    keys = text.copy()
+    # what is left are the bytes of the words, in order
+    text[text == 0] = words.lower[arrays.in_words(words.lower)]
+    keys = text.astype(np.uint64)
     for back in range(1, DEPTH + 1):
-        before = np.concatenate([np.zeros(min(back, total), np.uint64), text[:-back]])
-        keys |= np.where(place >= back, before, 0).astype(np.uint64) << np.uint64(8 * (DEPTH + 1 - back))
-    return np.repeat(np.arange(len(counts)), length), keys
+        before = np.zeros(len(text), np.uint64)
+        before[back:] = text[:-back]
+        begun = (end - length)[:, None] + np.arange(back)
+        before[begun[begun < end[:, None]]] = 0
+        before <<= np.uint64(8 * (DEPTH + 1 - back))
+        keys |= before
+    return np.repeat(np.arange(len(counts), dtype=np.int32), length), keys
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:

@@ -4,13 +4,15 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablesmith.llm import contexttree, decontamination, fingerprints, language, mixing, neardup, quality, records, sharding, toxicity
+from tablesmith.llm import arrays, contexttree, decontamination, fingerprints, language, mixing, neardup, quality, records, sharding, toxicity
 
 WORDS = ("the river runs past old mills and quiet fields where people mend nets talk about weather "
          "carry bread home count boats write letters plant beans follow roads watch lamps").split()
@@ -170,6 +172,16 @@ def test_word_frequencies_are_counted_in_all_different_blocks(spark):
     assert (zorg, quib) == pytest.approx((math.log(12_002 / 4_001), math.log(12_002)), rel=1e-6)
 
 
+def test_spelling_a_slice_of_text_takes_little_memory():
+    text = prose(random.Random(12), 100_000)
+    words = arrays.words(next(arrays.texts(pa.array([text]))))
+    tracemalloc.start()
+    contexttree.spelling(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * len(text)
+
+
 def plain_tree_score(trained, text):
     """Context-tree weighting by recursion over dictionaries, for texts of words with single spaces."""
     def decisions(t):
