@@ -285,7 +285,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, part: int = 80, whole: int
 
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES))
     sizes = groups.groupBy("component").agg(blocks.alias("blocks"))
-    texts = tables.stored(rows.join(groups.select("key", "id", "component"), "id").drop("id"), "candidates")
+    likely = tables.likely_in(rows, groups, "id")
+    texts = tables.stored(likely.join(groups.select("key", "id", "component"), "id").drop("id"), "candidates")
     reached = components(_verified(texts, tables.stored(sizes, "sizes"), 1 + groups.count() // BLOCK, (width, part, whole)))
 
     named = classes.select("key", "id").join(reached.withColumnRenamed("id", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))

@@ -47,6 +47,22 @@ def numbered(df: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(files), "file").select("doc", (F.shiftleft("number", 40) + F.col("place")).alias("row"))
 
 
+#: Most marks that :func:`likely_in` hands to every task, 64 to a row of 16 bytes.
+MOST_MARKS = 1 << 24
+
+
+def likely_in(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` (a long) is in ``chosen``, and a few others: those whose key has the same mark as a chosen one.
+
+    A join with ``chosen`` after it gives the same rows as without it, but need not shuffle the texts of all others.
+    """
+    marks = min(MOST_MARKS, 64 * (1 + chosen.count() // 4))
+    mark = F.pmod(F.xxhash64(key), F.lit(marks))
+    place, bit = F.shiftright(mark, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (mark % 64).cast("int"))
+    marked = chosen.select(place.alias("_place"), bit.alias("_bit")).groupBy("_place").agg(F.bit_or("_bit").alias("_bits"))
+    return rows.join(F.broadcast(marked), (place == F.col("_place")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 _made: list[str] = []
 
 

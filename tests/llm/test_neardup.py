@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from tablesmith.llm import neardup
+from tablesmith.llm import neardup, tables
 
 
 def shingle_set(text, width):
@@ -57,6 +57,15 @@ def test_no_rows_missing_ids_and_repeated_rows(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [(0, 0, True), (3, 0, False), (3, 0, False), (4, 4, True), (4, 4, True)]
 
 
+@pytest.mark.parametrize("most, others", [(1 << 24, 1500), (64, 20_000)])
+def test_few_texts_are_fetched_besides_those_of_the_candidates(spark, monkeypatch, most, others):
+    """With too few marks more rows come along, but none is lost."""
+    monkeypatch.setattr(tables, "MOST_MARKS", most)
+    rows = spark.range(-10_000, 10_000)
+    found = {r.id for r in tables.likely_in(rows, rows.where("id % 20 = 0"), "id").collect()}
+    assert found >= set(range(-10_000, 10_000, 20)) and len(found) <= 1000 + others
+
+
 @pytest.mark.parametrize("size", [10, 100, 3000])
 def test_estimates_lie_near_the_similarity(size):
     rng = np.random.default_rng(size)
