@@ -12,7 +12,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+#: Most bytes and texts of a slice, unless one text is longer; a text's number in its slice fits 16 bits.
+SLICE_BYTES, SLICE_TEXTS = 2 << 20, 1 << 16
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -50,8 +51,8 @@ class Words(NamedTuple):
     lower: np.ndarray
 
 
-def texts(column: pa.Array) -> Iterator[Texts]:
-    """The column in runs of whole texts of about two megabytes; NULL counts as empty."""
+def texts(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
+    """The column in runs of whole texts of about ``size`` bytes; NULL counts as empty."""
     column = pa.concat_arrays([column.cast(pa.large_string()).fill_null("")])
     if not len(column):
         return
@@ -60,7 +61,7 @@ def texts(column: pa.Array) -> Iterator[Texts]:
     data = np.frombuffer(data or b"", np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        end = max(row + 1, min(row + SLICE_TEXTS, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1))
         yield Texts(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
 
@@ -71,7 +72,7 @@ _POWERS: dict[int, np.ndarray] = {}
 def _powers(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i under ``n``, kept for the next slice."""
     if n > len(_POWERS.get(base, ())):
-        out = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+        out = np.full(n + (n >> 3), base, np.uint64)
         out[0] = 1
         _POWERS[base] = np.cumprod(out, dtype=np.uint64)
     return _POWERS[base][:n]

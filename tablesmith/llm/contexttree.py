@@ -8,7 +8,7 @@ prune the tree is what predicts. A context never seen in training predicts as it
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,8 @@ from tablesmith.llm import arrays, tables
 DEPTH = 5
 #: Words and contexts are looked up once for each chunk of about so many bytes of text.
 CHUNK_BYTES = 16_000_000
+#: Bytes of text spelled at once, and rows that a task passes on at once: each takes memory in every task.
+SLICE_BYTES, BATCH_ROWS = 1 << 19, 1 << 16
 END_WORD = np.uint64(1)
 #: Word hashes have the highest bit set, so that they are negative as longs; contexts are not.
 _WORD = np.uint64(1 << 63)
@@ -29,22 +31,39 @@ SCORES = "doc_id long, n_tokens long, n_known long, n_bytes long, train_tokens l
 
 
 class Units(NamedTuple):
-    """The distinct tokens or spelled bytes of some texts as keys, which one stands at each place, and the row of each place."""
+    """The distinct tokens or spelled bytes of some texts as ascending keys, and the number of the text at each place where they stand.
+
+    The places of key ``i`` are ``first[i]`` to ``first[i + 1] - 1``.
+    """
 
     keys: np.ndarray
-    at: np.ndarray
-    row: np.ndarray
+    first: np.ndarray
+    text: np.ndarray
+
+    def sums(self, values: np.ndarray, texts: int) -> np.ndarray:
+        """For each text the sum of its keys' ``values``, as often as they stand there."""
+        return np.bincount(self.text, np.repeat(values, np.diff(self.first)), texts)
+
+
+def grouped(keys: np.ndarray, text: np.ndarray) -> Units:
+    """Units of ascending ``keys``, one for each place."""
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+    return Units(keys[first[:-1]], first, text)
 
 
 def units(part: arrays.Texts) -> tuple[Units, Units]:
     """The tokens of the texts, and their bytes in context."""
     words = arrays.words(part)
     counts = np.diff(words.first)
-    rows = part.row + np.arange(len(counts))
     tokens = np.full(len(words.hash) + len(counts), END_WORD | _WORD)
     tokens[np.arange(len(words.hash)) + np.repeat(np.arange(len(counts)), counts)] = words.hash | _WORD
-    row, keys = spelling(words)
-    return Units(*np.unique(tokens, return_inverse=True), np.repeat(rows, counts + 1)), Units(*np.unique(keys, return_inverse=True), part.row + row)
+    order = np.argsort(tokens)
+    text, placed = spelling(words)
+    # key and text in one number, as plain numbers sort several times faster than places do
+    placed <<= np.uint64(16)
+    placed |= text.astype(np.uint64)
+    placed.sort()
+    return grouped(tokens[order], np.repeat(np.arange(len(counts)), counts + 1)[order]), grouped(placed >> np.uint64(16), placed.astype(np.uint16))
 
 
 def spelling(words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -61,15 +80,14 @@ def spelling(words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
     text[end - 1] = 10
     # what is left are the bytes of the words, in order
     text[text == 0] = words.lower[arrays.in_words(words.lower)]
-    keys = text.astype(np.uint64)
+    # the bytes of each key, lowest first
+    keys = np.zeros((len(text), 8), np.uint8)
+    keys[:, 0] = text
     for back in range(1, DEPTH + 1):
-        before = np.zeros(len(text), np.uint64)
-        before[back:] = text[:-back]
+        keys[back:, DEPTH + 1 - back] = text[:-back]
         begun = (end - length)[:, None] + np.arange(back)
-        before[begun[begun < end[:, None]]] = 0
-        before <<= np.uint64(8 * (DEPTH + 1 - back))
-        keys |= before
-    return np.repeat(np.arange(len(counts), dtype=np.int32), length), keys
+        keys[begun[begun < end[:, None]], DEPTH + 1 - back] = 0
+    return np.repeat(np.arange(len(counts), dtype=np.int32), length), keys.view("<u8").ravel()
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -174,20 +192,34 @@ def byte_probabilities(counts: DataFrame) -> DataFrame:
     return grouped.applyInArrow(_predictions(last, level(*narrow)), "key long, value double")
 
 
+def added(keys: np.ndarray, counts: np.ndarray, more: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending distinct ``keys`` and their ``counts``, with those of ``more`` and ``n`` added."""
+    at = np.searchsorted(keys, more)
+    known = at < len(keys)
+    known[known] = keys[at[known]] == more[known]
+    counts[at[known]] += n[known]
+    new = ~known
+    return np.insert(keys, at[new], more[new]), np.insert(counts, at[new], n[new])
+
+
 def _needed(table: pa.Table) -> pa.Table:
     """The distinct tokens and contexts of a chunk, with their counts in its training texts."""
     chunk, trains = table["chunk"][0].as_py(), table["trains"].to_numpy()
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0)
-    for part in arrays.texts(_column(table, "text")):
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for part in _texts(table["text"]):
         for found in units(part):
-            both, at = np.unique(np.concatenate([keys, found.keys]), return_inverse=True)
-            more = np.bincount(found.at, trains[found.row], len(found.keys))
-            keys, counts = both, np.bincount(at, np.concatenate([counts, more]), len(both))
-    return pa.table({"chunk": np.full(len(keys), chunk), "key": keys.view(np.int64), "n": counts.astype(np.int64)})
+            n = np.add.reduceat(trains[part.row :][found.text], found.first[:-1], dtype=np.int64)
+            keys, counts = added(keys, counts, found.keys, n)
+    found = pa.table({"chunk": np.full(len(keys), chunk), "key": keys.view(np.int64), "n": counts})
+    return pa.Table.from_batches(found.to_batches(BATCH_ROWS), found.schema)
 
 
-def _column(table: pa.Table, name: str) -> pa.Array:
-    return pa.concat_arrays([c.cast(pa.large_string()) for c in table[name].chunks] or [pa.array([], pa.large_string())])
+def _texts(column: pa.ChunkedArray) -> Iterator[arrays.Texts]:
+    row = 0
+    for chunk in column.chunks:
+        for part in arrays.texts(chunk, SLICE_BYTES):
+            yield part._replace(row=row + part.row)
+        row += len(chunk)
 
 
 def _score(train_tokens: int, vocabulary: int) -> Callable:
@@ -195,12 +227,13 @@ def _score(train_tokens: int, vocabulary: int) -> Callable:
         order = np.argsort(values["key"].to_numpy())
         keys, value = values["key"].to_numpy()[order], values["value"].to_numpy()[order]
         out = np.zeros((5, len(docs)))
-        for part in arrays.texts(_column(docs, "text")):
+        for part in _texts(docs["text"]):
             tokens, spelled = units(part)
             counts, predicted = (value[np.searchsorted(keys, u.keys.view(np.int64))] for u in (tokens, spelled))
             base = np.log10((counts + 0.5) / (train_tokens + 0.5 * (vocabulary + 1)))
-            for i, (u, x) in enumerate(((tokens, np.ones(len(counts))), (tokens, counts > 0), (spelled, np.ones(len(predicted))), (tokens, base), (spelled, predicted))):
-                out[i] += np.bincount(u.row, x[u.at], len(docs))
+            n = len(part.offsets) - 1
+            sums = np.bincount(tokens.text, minlength=n), tokens.sums(counts > 0, n), np.bincount(spelled.text, minlength=n), tokens.sums(base, n), spelled.sums(predicted, n)
+            out[:, part.row : part.row + n] = sums
         columns = [*out[:3].astype(np.int64), np.full(len(docs), train_tokens), *out[3:]]
         return pa.table([docs["doc_id"], *map(pa.array, columns)], names=[c.split()[0] for c in SCORES.split(", ")])
 

@@ -5,7 +5,7 @@ import math
 import os
 import random
 import tracemalloc
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -182,6 +182,29 @@ def test_spelling_a_slice_of_text_takes_little_memory():
     assert peak < 40 * len(text)
 
 
+def test_contexts_are_counted_without_a_place_for_each_byte():
+    """Sorting the places takes several times as long as sorting plain numbers, and more memory."""
+    text = prose(random.Random(12), 100_000)
+    part = next(arrays.texts(pa.array([text])))
+    contexttree.units(part)
+    tracemalloc.start()
+    contexttree.units(part)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 45 * len(text)
+
+
+def test_units_of_more_short_texts_than_a_slice_takes():
+    texts = ["a b", "", "b"] * 30_000
+    sizes, known = [], Counter()
+    for part in arrays.texts(pa.array(texts)):
+        tokens, spelled = contexttree.units(part)
+        sizes += np.bincount(spelled.text, minlength=len(part.offsets) - 1).tolist()
+        known.update(dict(zip(tokens.keys.tolist(), np.diff(tokens.first).tolist())))
+    assert sizes == [5, 1, 3] * 30_000
+    assert sorted(known.values()) == [30_000, 60_000, 90_000]
+
+
 def plain_tree_score(trained, text):
     """Context-tree weighting by recursion over dictionaries, for texts of words with single spaces."""
     def decisions(t):
