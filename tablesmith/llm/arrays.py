@@ -72,7 +72,8 @@ _POWERS: dict[int, np.ndarray] = {}
 def _powers(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i under ``n``, kept for the next slice."""
     if n > len(_POWERS.get(base, ())):
-        out = np.full(n + (n >> 3), base, np.uint64)
+        _POWERS.pop(base, None)
+        out = np.full(min(n + (n >> 3), max(n, SLICE_BYTES + 1)), base, np.uint64)
         out[0] = 1
         _POWERS[base] = np.cumprod(out, dtype=np.uint64)
     return _POWERS[base][:n]
